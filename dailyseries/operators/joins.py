@@ -1,0 +1,36 @@
+"""Joins whose small side is broadcast only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count of a side that is sent whole to every task. Station-level
+# tables stay far below it; beyond it the planner's shuffle join takes over.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Cache ``df``, count it, and mark it for broadcast only if it has at most ``max_rows`` rows."""
+    df = df.persist()
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def counted_broadcast(df: DataFrame, n: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df``, already counted as ``n`` rows, for broadcast when ``n`` is small enough."""
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on,
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` when its checked size allows.
+
+    With a broadcast the big side keeps its partitioning and is not shuffled.
+    """
+    return big.join(sized_broadcast(small, max_rows), on, how)
