@@ -31,12 +31,24 @@ def kept_rows(raw: DataFrame, target: str = TARGET, min_rows: int = MIN_ROWS) ->
     return O.filter_min_history(target_rows(raw, target), min_rows)
 
 
-def daily_rows(
-    raw: DataFrame, target: str = TARGET, min_rows: int = MIN_ROWS, on_duplicate: str = "first"
+def grid_from_rows(
+    rows: DataFrame,
+    target: str = TARGET,
+    min_rows: int = MIN_ROWS,
+    on_duplicate: str = "first",
+    measures=O.MEASURES,
+    with_attrs: bool = False,
 ) -> DataFrame:
-    """One row per kept station and day, with the station's first recorded attributes."""
-    days = G.dedupe_days(kept_rows(raw, target, min_rows), on_duplicate=on_duplicate)
-    return G.attach_station_attrs(days)
+    """The dense daily grid of the kept stations from typed, scaled rows.
+
+    The grid carries ``observed`` and the ``<col>_obs`` copies, and with
+    ``with_attrs`` the name and position of each station's earliest row.
+    """
+    kept = O.filter_min_history(O.drop_missing_target(rows, target), min_rows)
+    days = G.attach_station_attrs(G.dedupe_days(kept, on_duplicate=on_duplicate))
+    carry = O.STATION_ATTRS if with_attrs else ()
+    grid = G.resample_daily(days, measures=measures, carry=carry)
+    return I.keep_observed(grid, measures)
 
 
 def daily_grid(
@@ -47,11 +59,8 @@ def daily_grid(
     measures=O.MEASURES,
     with_attrs: bool = False,
 ) -> DataFrame:
-    """The dense daily grid of the kept stations, with ``observed`` and ``<col>_obs`` copies."""
-    days = daily_rows(raw, target, min_rows, on_duplicate)
-    carry = O.STATION_ATTRS if with_attrs else ()
-    grid = G.resample_daily(days, measures=measures, carry=carry)
-    return I.keep_observed(grid, measures)
+    """The dense daily grid of the kept stations of a raw observations table."""
+    return grid_from_rows(scaled_rows(raw), target, min_rows, on_duplicate, measures, with_attrs)
 
 
 def fill_chain(
@@ -96,26 +105,40 @@ def fill_chain(
     return g
 
 
-def clean_panel(raw: DataFrame, as_written: bool = False, target: str = TARGET) -> DataFrame:
-    """The whole per-station cleaning cascade: raw observations to the clean daily panel.
+def clean_panel_from_rows(
+    rows: DataFrame, as_written: bool = False, target: str = TARGET, measures=O.MEASURES
+) -> DataFrame:
+    """The whole per-station cleaning cascade from typed, scaled rows to the clean daily panel.
 
     Default mode keeps the first delivery of a repeated day, replaces outliers
     by the column's observed median and adds nothing to precipitation.
     ``as_written=True`` rejects stations with a repeated day, replaces outliers
     by the observed median of the temperature range, and raises precipitation
-    by 0.01. The output has the canonical 16 columns and one ``<col>_imputed``
-    flag per measure, true where the value was not observed on that day.
+    by 0.01. The output has the station columns, the cleaned ``measures``, and
+    one ``<col>_imputed`` flag per measure, true where the value was not
+    observed on that day. With all four measures it also has the canonical
+    temperature range and calendar columns.
     """
-    grid = daily_grid(
-        raw, target, on_duplicate="reject" if as_written else "first", with_attrs=True
+    grid = grid_from_rows(
+        rows, target, on_duplicate="reject" if as_written else "first", measures=measures, with_attrs=True
     )
-    g = fill_chain(grid, offset=0.01 if as_written else 0.0)
-    g = I.replace_iqr_outliers(
-        g, replace_with="temp_range_median" if as_written else "column_median"
-    )
-    g = I.clamp_non_negative(g)
+    g = fill_chain(grid, measures=measures, offset=0.01 if as_written else 0.0)
+    temps = tuple(c for c in measures if c in O.TEMPERATURES)
+    if temps:
+        g = I.replace_iqr_outliers(
+            g, cols=temps, replace_with="temp_range_median" if as_written else "column_median"
+        )
+    if "prcp" in measures:
+        g = I.clamp_non_negative(g)
+    flags = [F.col(I.obs(c)).isNull().alias(f"{c}_imputed") for c in measures]
+    if tuple(measures) != O.MEASURES:
+        return g.select("station", "date", *O.STATION_ATTRS, *measures, *flags)
     # A last fill by the station median would only reach temp_range, and only where
     # tmin was never observed, where its observed median is null too; it is omitted.
     g = O.add_calendar(O.add_temp_range(g))
-    flags = {f"{c}_imputed": F.col(I.obs(c)).isNull() for c in O.MEASURES}
-    return g.select(*O.CANONICAL_COLUMNS, *[v.alias(k) for k, v in flags.items()])
+    return g.select(*O.CANONICAL_COLUMNS, *flags)
+
+
+def clean_panel(raw: DataFrame, as_written: bool = False, target: str = TARGET) -> DataFrame:
+    """The clean daily panel of a raw observations table; see ``clean_panel_from_rows``."""
+    return clean_panel_from_rows(scaled_rows(raw), as_written, target)
