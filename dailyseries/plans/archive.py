@@ -12,7 +12,7 @@ from dailyseries.operators import features as Fe
 from dailyseries.operators import series as S
 from dailyseries.operators import windows as W
 from dailyseries.sources import dataset as D
-from dailyseries.sources.outputs import default_output, write_run
+from dailyseries.sources.outputs import default_output, read_run, write_run
 from dailyseries.sources.tables import table_path
 
 
@@ -55,7 +55,7 @@ def nan_audit(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     detail_path = write_run(spark, A.nan_details(records), os.path.join(out, "details"))
     summary = A.nan_summary(records)
     summary_path = write_run(spark, summary, os.path.join(out, "summary"), manifest={"details": detail_path})
-    return spark.read.parquet(summary_path)
+    return read_run(spark, summary_path, summary.schema)
 
 
 def split_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,9 +144,7 @@ def export_batches(
         numbered.select("item_id", "forecast_start", "batch_id", "slot"), ["item_id", "forecast_start"]
     )
     path = write_run(spark, windows, out, partition_by=("batch_id",))
-    return spark.read.parquet(path).select(
-        "item_id", "forecast_start", F.col("batch_id").cast("bigint").alias("batch_id"), "slot"
-    )
+    return read_run(spark, path, windows.schema).select("item_id", "forecast_start", "batch_id", "slot")
 
 
 def export_training_windows(
@@ -168,5 +166,4 @@ def export_training_windows(
         numbered.select("item_id", "forecast_start", "batch_id"), ["item_id", "forecast_start"]
     )
     path = write_run(spark, windows, out, partition_by=("batch_id",))
-    cols = [c for c in windows.columns if c != "batch_id"]
-    return spark.read.parquet(path).select(*cols, F.col("batch_id").cast("bigint").alias("batch_id"))
+    return read_run(spark, path, windows.schema)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dailyseries.operators import observations as O
 from dailyseries.sources import station_csv as C
-from dailyseries.sources.outputs import default_output, write_run
+from dailyseries.sources.outputs import default_output, read_run, write_run
 from dailyseries.sources.tables import read_table
 
 INGEST_COLUMNS = (
@@ -61,5 +61,6 @@ def ingest_station_csv(spark: SparkSession, tables_dir: str, out_dir: str | None
         "source_file", "line_no", F.col("raw_date").alias("line"), "reason"
     )
     write_run(spark, bad_lines.unionByName(bad_dates), os.path.join(out, "quarantine"))
-    path = write_run(spark, typed_csv_rows(loaded), os.path.join(out, "observations"))
-    return spark.read.parquet(path)
+    typed = typed_csv_rows(loaded)
+    path = write_run(spark, typed, os.path.join(out, "observations"))
+    return read_run(spark, path, typed.schema)

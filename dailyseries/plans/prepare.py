@@ -20,7 +20,7 @@ from dailyseries.plans import panel as P
 from dailyseries.plans.ingest import csv_lines
 from dailyseries.sources import dataset as D
 from dailyseries.sources import station_csv as C
-from dailyseries.sources.outputs import default_output, write_run
+from dailyseries.sources.outputs import default_output, read_run, write_run
 
 HORIZON = 30
 
@@ -33,7 +33,7 @@ def clean_stations(
     out = out_dir or default_output(spark, name)
     panel = P.clean_panel(P.observations(spark, tables_dir), as_written=as_written)
     path = write_run(spark, panel.sortWithinPartitions("station", "date"), out)
-    return spark.read.parquet(path)
+    return read_run(spark, path, panel.schema)
 
 
 def clean_stations_as_written(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -93,12 +93,14 @@ def prepare_dataset(
     """
     out = out_dir or default_output(spark, "prepare_dataset")
     rows = all_raw_rows(spark, tables_dir)
-    panel_path = write_run(spark, P.clean_panel_from_rows(rows, target=target), os.path.join(out, "panel"))
-    panel = spark.read.parquet(panel_path)
+    clean = P.clean_panel_from_rows(rows, target=target)
+    panel_path = write_run(spark, clean, os.path.join(out, "panel"))
+    panel = read_run(spark, panel_path, clean.schema)
     spans = panel.groupBy("station").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
     splits = S.split_spans(spans, h).persist()
-    index_path = write_run(spark, S.dense_index(splits, "station"), os.path.join(out, "station_index"))
-    index = spark.read.parquet(index_path)
+    index = S.dense_index(splits, "station")
+    index_path = write_run(spark, index, os.path.join(out, "station_index"))
+    index = read_run(spark, index_path, index.schema)
     packed = S.pack_series(panel, splits, index, target=target)
     return D.write_dataset(
         spark, packed, os.path.join(out, "dataset"), target_column=target.upper(), freq="D", prediction_length=h

@@ -164,7 +164,7 @@ def evaluate_backtest(
     h = model.config.prediction_length
     paths = M.sample_paths(model, _backtest_windows(spark, tables_dir, model.config), samples, seed)
     paths_path = outputs.write_run(spark, paths, os.path.join(out, "samples"))
-    draws = spark.read.parquet(paths_path).withColumn("run_id", F.lit(run_id))
+    draws = outputs.read_run(spark, paths_path, paths.schema).withColumn("run_id", F.lit(run_id))
     tests = E.test_records(archive(spark, tables_dir, "test"))
     aligned = E.align_forecast(E.forecast_median(draws), tests, h)
     scores = E.backtest_scores(aligned, tests, h).select("item_id", "mase", "smape").persist()
@@ -175,7 +175,7 @@ def evaluate_backtest(
         os.path.join(out, "scores"),
         manifest={"mean_mase": summary["mean_mase"], "mean_smape": summary["mean_smape"]},
     )
-    return spark.read.parquet(scores_path)
+    return outputs.read_run(spark, scores_path, scores.schema)
 
 
 def forecast_next_30_days(
@@ -199,4 +199,4 @@ def forecast_next_30_days(
         "item_id", "step", "date", "median", "mean", "std"
     )
     path = outputs.write_run(spark, stats, out)
-    return spark.read.parquet(path)
+    return outputs.read_run(spark, path, stats.schema)

@@ -75,7 +75,11 @@ def write_run(
     partition_by: tuple[str, ...] = (),
     manifest: dict | None = None,
 ) -> str:
-    """Write ``df`` as a new run of the output at ``base`` and commit it; returns its path."""
+    """Write ``df`` as a new run of the output at ``base`` and commit it; returns its path.
+
+    Read the run back with ``read_run`` and the frame's schema, which also
+    works for a run without rows.
+    """
     run_id = new_run_id()
     path = run_path(base, run_id)
     writer = df.write.mode("errorifexists")
@@ -86,6 +90,11 @@ def write_run(
     return path
 
 
+def read_run(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a written run with its known schema; a run without rows reads as empty."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_latest(spark: SparkSession, base: str) -> DataFrame:
     run_id = latest_run(spark, base)
     if run_id is None:
