@@ -22,9 +22,13 @@ def parse_number(c: Column | str) -> Column:
 
 
 def parse_iso_date(c: Column | str) -> Column:
-    """Parse an exact YYYY-MM-DD day that exists in the calendar, else null."""
+    """Parse an exact YYYY-MM-DD day that exists in the calendar, else null.
+
+    Behind the pattern check a plain cast parses exactly this form and
+    returns null for days that do not exist, such as 2019-02-30.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
 
 
 def nan_to_null(c: Column | str) -> Column:

@@ -39,9 +39,17 @@ def keep_observed(df: DataFrame, cols=MEASURES) -> DataFrame:
     return df.withColumns({obs(c): F.col(c) for c in cols})
 
 
-def _month_parts(key: str, time: str, within: str | None):
+MONTH = "_month"
+
+
+def with_month(df: DataFrame, time: str = "date") -> DataFrame:
+    """Add the calendar month once, so every month window shares one partitioning and sort."""
+    return df if MONTH in df.columns else df.withColumn(MONTH, F.month(time))
+
+
+def _month_parts(key: str, within: str | None):
     if within == "month":
-        return [F.col(key), F.month(time)]
+        return [F.col(key), F.col(MONTH)]
     if within is None:
         return [F.col(key)]
     raise ValueError(f"within must be 'month' or None, not {within!r}")
@@ -64,7 +72,8 @@ def interpolate_linear(
     previous one or ``i - pi > limit``, and takes ``pv`` if there is no next one.
     ``within=None`` interpolates along the whole station.
     """
-    parts = _month_parts(key, time, within)
+    parts = _month_parts(key, within)
+    df = with_month(df, time)
     w = Window.partitionBy(*parts).orderBy(time)
     back = Window.partitionBy(*parts).orderBy(F.col(time).desc())
     running = w.rowsBetween(UNBOUNDED_PRECEDING, 0)
@@ -98,8 +107,8 @@ def fill_month_median(
     df: DataFrame, cols=MEASURES, key: str = "station", time: str = "date"
 ) -> DataFrame:
     """Fill nulls with the median of the station's observed values in that calendar month."""
-    wm = Window.partitionBy(F.col(key), F.month(time))
-    return df.withColumns(
+    wm = Window.partitionBy(F.col(key), F.col(MONTH))
+    return with_month(df, time).withColumns(
         {c: F.coalesce(F.col(c), F.percentile(F.col(obs(c)), 0.5).over(wm)) for c in cols}
     )
 

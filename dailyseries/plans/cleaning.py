@@ -83,7 +83,7 @@ def attach_station_attrs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _step(spark: SparkSession, tables_dir: str, until: str, measures=O.MEASURES) -> DataFrame:
-    grid = P.daily_grid(P.observations(spark, tables_dir))
+    grid = P.daily_grid(P.observations(spark, tables_dir), measures=measures)
     return P.fill_chain(grid, measures=measures, until=until)
 
 

@@ -44,9 +44,13 @@ def grid_from_rows(
     The grid carries ``observed`` and the ``<col>_obs`` copies, and with
     ``with_attrs`` the name and position of each station's earliest row.
     """
-    kept = O.filter_min_history(O.drop_missing_target(rows, target), min_rows)
-    days = G.attach_station_attrs(G.dedupe_days(kept, on_duplicate=on_duplicate))
     carry = O.STATION_ATTRS if with_attrs else ()
+    # Only the columns the grid needs go into the shuffle, so the scan reads only those.
+    needed = ["station", "date", *O.SOURCE_ORDER, *carry, *dict.fromkeys([target, *measures])]
+    kept = O.filter_min_history(O.drop_missing_target(rows.select(*needed), target), min_rows)
+    days = G.dedupe_days(kept, on_duplicate=on_duplicate)
+    if with_attrs:
+        days = G.attach_station_attrs(days)
     grid = G.resample_daily(days, measures=measures, carry=carry)
     return I.keep_observed(grid, measures)
 
