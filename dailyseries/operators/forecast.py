@@ -51,7 +51,7 @@ class ForecastConfig:
         context_length: int = CONTEXT,
         lags_sequence=DAILY_LAGS,
         degrees_of_freedom: float = 5.0,
-        reg_param: float = 1e-6,
+        reg_param: float = 1e-4,
     ):
         self.target_column = target_column
         self.freq = freq

@@ -23,7 +23,8 @@ from dailyseries.operators.observations import DECLARED_COLUMNS
 # One CSV field: a quoted field with doubled quotes inside, or text without quotes or commas.
 FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 LINE_PATTERN = rf"^{FIELD}(?:,{FIELD})*+$"
-FIELD_PATTERN = rf"(?:^|,)({FIELD})"
+# Every field follows a comma once the line is prefixed with one, so no match is empty.
+FIELD_PATTERN = rf",({FIELD})"
 BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -53,7 +54,7 @@ def _strip_bom(c: Column) -> Column:
 
 
 def _fields(c: Column) -> Column:
-    return F.regexp_extract_all(c, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(FIELD_PATTERN), 1)
 
 
 def unquote_field(c: Column) -> Column:
