@@ -1,5 +1,7 @@
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from dailyseries.operators import grid as G
@@ -12,8 +14,15 @@ RAW = (
 )
 
 
+NAMES = ["station", "date", "prcp", "tmax", "tmin", "tavg", "source_file", "line_no"]
+ARROW = pa.schema([(n, pa.int64() if n == "line_no" else pa.string()) for n in NAMES])
+
+
 def write_batch(spark, folder, name, rows):
-    spark.createDataFrame(rows, RAW).coalesce(1).write.parquet(os.path.join(folder, name))
+    """Drop one arriving file into the watched folder."""
+    os.makedirs(folder, exist_ok=True)
+    table = pa.Table.from_pylist([dict(zip(NAMES, r)) for r in rows], schema=ARROW)
+    pq.write_table(table, os.path.join(folder, f"{name}.parquet"))
 
 
 def test_intake_resumes_and_lets_earlier_late_rows_win(spark, scratch_dir):
@@ -26,7 +35,7 @@ def test_intake_resumes_and_lets_earlier_late_rows_win(spark, scratch_dir):
         ("T", "2020-01-01", None, None, None, None, "t.csv", 2),
     ]
     write_batch(spark, src, "batch1", first)
-    schema = spark.read.parquet(os.path.join(src, "batch1")).schema
+    schema = spark.createDataFrame([], RAW).schema
     intake.run_intake(spark, src, out, file_glob="*.parquet", schema=schema)
     late = [
         ("S", "2020-01-01", "9", "999", None, None, "a.csv", 99),
