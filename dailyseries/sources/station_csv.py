@@ -65,13 +65,22 @@ def unquote_field(c: Column) -> Column:
     return F.when(value == "", F.lit(None)).otherwise(value)
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """Each file's header: the raw line 1 without a byte-order mark, and its upper-case names."""
+def file_headers(lines: DataFrame, columns=DECLARED_COLUMNS) -> DataFrame:
+    """Each file's header: line 1 without a byte-order mark, its names, and where each declared column sits.
+
+    ``positions`` holds, for each declared column in declared order, its
+    1-based position among the header's fields, or 0 when the header lacks it.
+    It is computed once per file, not once per line.
+    """
     header = lines.where(F.col("line_no") == 1).select(
         "file_path", _strip_bom(F.col("line")).alias("header_line")
     )
     names = F.transform(_fields(F.col("header_line")), lambda f: unquote_field(f))
-    return header.select("file_path", "header_line", names.alias("header_names"))
+    declared = F.array(*[F.lit(c.upper()) for c in columns])
+    staged = header.select("file_path", "header_line", names.alias("header_names"))
+    return staged.withColumn(
+        "positions", F.transform(declared, lambda d: F.array_position(F.col("header_names"), d).cast("int"))
+    )
 
 
 def classify_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -88,18 +97,21 @@ def classify_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .when(~F.col("line").rlike(LINE_PATTERN), F.lit("malformed_quotes"))
         .when(F.size(fields) != F.size("header_names"), F.lit("field_count"))
     )
-    return body.select("file_path", "line_no", "line", "header_names", fields.alias("fields"), reason.alias("reason"))
+    return body.select(
+        "file_path", "line_no", "line", "header_names", "positions", fields.alias("fields"), reason.alias("reason")
+    )
 
 
 def bind_columns(classified: DataFrame, columns=DECLARED_COLUMNS) -> DataFrame:
     """The declared columns of the loadable lines, each from the field its header names."""
     ok = classified.where(F.col("reason").isNull())
-    out = [F.col("file_path").alias("source_file"), "line_no"]
-    for c in columns:
-        idx = F.array_position(F.col("header_names"), F.lit(c.upper()))
-        value = F.when(idx > 0, unquote_field(F.element_at(F.col("fields"), idx.cast("int"))))
-        out.append(value.alias(c))
-    return ok.select(*out)
+    bound = F.transform(
+        F.col("positions"), lambda p: F.when(p > 0, unquote_field(F.element_at(F.col("fields"), p)))
+    )
+    staged = ok.select(F.col("file_path").alias("source_file"), "line_no", bound.alias("_v"))
+    return staged.select(
+        "source_file", "line_no", *[F.col("_v")[i].alias(c) for i, c in enumerate(columns)]
+    )
 
 
 def read_station_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
