@@ -23,8 +23,8 @@ STEP_KEY = ("run_id", "item_id", "step")
 
 def _median_of_sorted(a: Column, k: Column) -> Column:
     """Median of a sorted array with ``k`` elements: the middle one or the mean of the two middle."""
-    lower = F.element_at(a, F.floor((k + 1) / 2).cast("int"))
-    upper = F.element_at(a, F.floor(k / 2).cast("int") + 1)
+    lower = F.try_element_at(a, F.greatest(F.floor((k + 1) / 2).cast("int"), F.lit(1)))
+    upper = F.try_element_at(a, F.floor(k / 2).cast("int") + 1)
     return F.when(k == 0, F.lit(None)).when(F.pmod(k, F.lit(2)) == 1, lower).otherwise((lower + upper) / 2.0)
 
 
@@ -106,7 +106,7 @@ def align_forecast(medians: DataFrame, tests: DataFrame, h: int = 30) -> DataFra
     joined = medians.join(tail, "item_id")
     pos = F.datediff("date", "start")
     held_out = (pos >= F.col("n") - h) & (pos <= F.col("n") - 1) & (pos >= 0)
-    actual = F.element_at("tail", (pos - F.col("tail_first") + 1).cast("int"))
+    actual = F.try_element_at("tail", (pos - F.col("tail_first") + 1).cast("int"))
     return joined.where(held_out).select(
         "run_id",
         "item_id",

@@ -106,7 +106,7 @@ def bind_columns(classified: DataFrame, columns=DECLARED_COLUMNS) -> DataFrame:
     """The declared columns of the loadable lines, each from the field its header names."""
     ok = classified.where(F.col("reason").isNull())
     bound = F.transform(
-        F.col("positions"), lambda p: F.when(p > 0, unquote_field(F.element_at(F.col("fields"), p)))
+        F.col("positions"), lambda p: F.when(p > 0, unquote_field(F.try_element_at(F.col("fields"), p)))
     )
     staged = ok.select(F.col("file_path").alias("source_file"), "line_no", bound.alias("_v"))
     return staged.select(
