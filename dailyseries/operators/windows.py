@@ -143,12 +143,32 @@ def future_origins(series: DataFrame, h: int = HORIZON) -> DataFrame:
     )
 
 
-def export_batches(windows: DataFrame, batch_size: int = 64, keys=("item_id", "forecast_start")) -> DataFrame:
-    """Number windows densely and group them into batches of ``batch_size``; the last holds the rest."""
-    index = dense_index(windows, list(keys), out="_index")
-    return windows.join(index, list(keys)).withColumns(
+def export_batches(
+    windows: DataFrame,
+    batch_size: int = 64,
+    batches_per_epoch: int | None = None,
+    seed: int | None = None,
+    keys=("item_id", "forecast_start"),
+) -> DataFrame:
+    """Number windows densely and group them into batches of ``batch_size``; the last holds the rest.
+
+    Without ``seed`` windows are numbered in key order; with it, in the order
+    of a seeded hash of the keys, which shuffles them the same way on every
+    run. With ``batches_per_epoch`` an ``epoch`` column numbers consecutive
+    groups of that many batches; no window is dropped.
+    """
+    keyed = windows.select(*keys)
+    order = list(keys)
+    if seed is not None:
+        keyed = keyed.withColumn("_shuffle", F.xxhash64(F.lit(int(seed)), *[F.col(k) for k in keys]))
+        order = ["_shuffle", *keys]
+    index = dense_index(keyed, order, out="_index")
+    out = windows.join(index.select(*keys, "_index"), list(keys)).withColumns(
         {
             "batch_id": F.floor(F.col("_index") / batch_size).cast("bigint"),
             "slot": F.pmod(F.col("_index"), F.lit(batch_size)).cast("int"),
         }
-    ).drop("_index")
+    )
+    if batches_per_epoch:
+        out = out.withColumn("epoch", F.floor(F.col("batch_id") / int(batches_per_epoch)).cast("bigint"))
+    return out.drop("_index")

@@ -28,15 +28,20 @@ FIELD_PATTERN = rf",({FIELD})"
 BYTE_ORDER_MARK = "\ufeff"
 
 
-def read_csv_lines(spark: SparkSession, paths) -> DataFrame:
+def read_csv_lines(spark: SparkSession, paths, max_files: int | None = None) -> DataFrame:
     """Physical lines of CSV files as ``(file_path, line_no, line)``, numbered from 1.
 
     Each file is read whole and split into lines, so line numbers are exact;
-    one file is one record, bounded by the size of one station's file.
+    one file is one record, bounded by the size of one station's file. With
+    ``max_files`` only the first files in path order are read: the sorted
+    path list is cut and joined back, so the cut does not depend on listing order.
     """
     files = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_path"), F.col("value")
     )
+    if max_files is not None:
+        first = files.select("file_path").orderBy("file_path").limit(int(max_files))
+        files = files.join(F.broadcast(first), "file_path", "left_semi")
     lines = files.select(
         "file_path", F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("_i", "line")
     )

@@ -172,3 +172,14 @@ def test_export_batches_are_full_except_the_last(spark):
         sizes.setdefault(r["batch_id"], set()).add(r["slot"])
     assert sorted(sizes) == [0, 1, 2]
     assert [len(sizes[b]) for b in (0, 1, 2)] == [64, 64, 22]
+
+
+def test_seeded_batches_shuffle_and_number_epochs(spark):
+    origins = spark.createDataFrame([(f"I{i:03d}", dt.date(2020, 1, 1)) for i in range(300)], "item_id string, forecast_start date")
+    a = W.export_batches(origins, batch_size=64, batches_per_epoch=2, seed=1)
+    b = W.export_batches(origins.repartition(3), batch_size=64, batches_per_epoch=2, seed=1)
+    assert sorted(a.collect()) == sorted(b.collect())
+    rows = a.collect()
+    assert sorted({r["epoch"] for r in rows}) == [0, 1, 2]
+    first_batch = sorted(r["item_id"] for r in rows if r["batch_id"] == 0)
+    assert first_batch != [f"I{i:03d}" for i in range(64)]
