@@ -213,25 +213,27 @@ def _simulator(coef, sigma, df_t, lags, context, past_len, horizon, samples, see
     n_lag = len(lags)
     t_scale = sigma * math.sqrt((df_t - 2.0) / df_t) if df_t > 2 else sigma
 
+    max_lag = int(lags.max())
+
     def simulate(item, past, mask, tf, coords, bias):
         past = np.asarray(past, dtype=float)
         mask = np.asarray(mask, dtype=float)
         ctx, cm = past[-context:], mask[-context:]
         scale = max(float(np.sum(np.abs(ctx) * cm) / max(1.0, float(cm.sum()))), SCALE_FLOOR)
         n_paths = samples if samples > 0 else 1
-        paths = np.zeros((n_paths, horizon))
         rng = np.random.default_rng([int(seed), zlib.crc32(str(item).encode("utf-8"))])
+        # One row per path: the last ``max_lag`` past values, then the steps drawn so far.
+        buf = np.empty((n_paths, max_lag + horizon))
+        buf[:, :max_lag] = past[past_len - max_lag:]
         fixed = intercept + float(np.dot(w[n_lag + 4:], coords)) + bias
+        tf_part = np.asarray(tf, dtype=float) @ w[n_lag:n_lag + 4]
+        w_lag = w[:n_lag] / scale
         for s in range(horizon):
-            x_lag = np.empty((n_paths, n_lag))
-            for j, k in enumerate(lags):
-                rel = s - k
-                x_lag[:, j] = paths[:, rel] if rel >= 0 else past[past_len + rel]
-            mu = fixed + x_lag @ w[:n_lag] / scale + float(np.dot(w[n_lag:n_lag + 4], tf[s]))
+            mu = fixed + buf[:, max_lag + s - lags] @ w_lag + tf_part[s]
             if samples > 0:
                 mu = mu + rng.standard_t(df_t, size=n_paths) * t_scale
-            paths[:, s] = mu * scale
-        return paths
+            buf[:, max_lag + s] = mu * scale
+        return buf[:, max_lag:]
 
     return simulate
 
@@ -274,24 +276,23 @@ def sample_paths(
 
     def run(batches):
         for pdf in batches:
-            out = []
+            if pdf.empty:
+                continue
+            blocks = []
             for r in pdf.itertuples(index=False):
                 tf = np.asarray([np.asarray(v, dtype=float) for v in r.future_time_features])
-                paths = one(r.item_id, r.past_values, r.past_observed_mask, tf, np.asarray(r.coords, dtype=float), r.bias)
-                n_paths = paths.shape[0]
-                out.append(
-                    pd.DataFrame(
-                        {
-                            "item_id": r.item_id,
-                            "sample_id": np.repeat(np.arange(n_paths, dtype=np.int32), horizon),
-                            "step": np.tile(np.arange(horizon, dtype=np.int32), n_paths),
-                            "forecast_start": r.forecast_start,
-                            "value": paths.reshape(-1),
-                        }
-                    )
-                )
-            if out:
-                yield pd.concat(out, ignore_index=True)
+                blocks.append(one(r.item_id, r.past_values, r.past_observed_mask, tf, np.asarray(r.coords, dtype=float), r.bias))
+            n_paths = blocks[0].shape[0]
+            per_window = n_paths * horizon
+            yield pd.DataFrame(
+                {
+                    "item_id": np.repeat(pdf["item_id"].to_numpy(), per_window),
+                    "sample_id": np.tile(np.repeat(np.arange(n_paths, dtype=np.int32), horizon), len(pdf)),
+                    "step": np.tile(np.arange(horizon, dtype=np.int32), n_paths * len(pdf)),
+                    "forecast_start": np.repeat(pdf["forecast_start"].to_numpy(), per_window),
+                    "value": np.concatenate([b.reshape(-1) for b in blocks]),
+                }
+            )
 
     schema = "item_id string, sample_id int, step int, forecast_start date, value double"
     return staged.mapInPandas(run, schema).select(
