@@ -96,3 +96,27 @@ def test_loss_is_finite_and_grouped(spark, fitted):
     overall = M.forecast_loss(model, w).first()
     assert np.isfinite(overall["nll"]) and overall["n_targets"] == 12 * 10
     assert M.forecast_loss(model, w, by=("item_id",)).count() == 12
+
+
+def test_held_out_accuracy_beats_naive_forecasts(spark, fitted):
+    series, cfg, _ = fitted
+    h = cfg.prediction_length
+    # Fit only on the days before the held-out ones.
+    train = series.withColumn("target", F.slice("target", 1, F.size("target") - h))
+    origins = W.sample_train_origins(train, h, passes=20, seed=2)
+    model = M.fit_forecaster(
+        W.cut_windows(train, origins, past=cfg.past_length, future=h, with_future_values=True), cfg
+    )
+    ends = train.select("item_id", F.size("target").alias("origin"))
+    windows = W.cut_windows(train, ends, past=cfg.past_length, future=h)
+    fc = {(r["item_id"], r["step"]): r["value"] for r in M.sample_paths(model, windows, samples=0).collect()}
+    err_model, err_last, err_mean = [], [], []
+    for r in series.collect():
+        y = np.asarray(r["target"], dtype=float)
+        hist, test = y[:-h], y[-h:]
+        pred = np.array([fc[(r["item_id"], s)] for s in range(h)])
+        err_model.append(np.abs(pred - test).mean())
+        err_last.append(np.abs(hist[-1] - test).mean())
+        err_mean.append(np.abs(hist.mean() - test).mean())
+    assert np.mean(err_model) < np.mean(err_last)
+    assert np.mean(err_model) < np.mean(err_mean) * 1.05
