@@ -18,11 +18,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dailyseries.operators.joins import sized_broadcast
+from dailyseries.operators.joins import materialize, sized_broadcast
 from dailyseries.operators.observations import MEASURES, TEMPERATURES
 from dailyseries.operators.spline import spline_fill
 
@@ -152,6 +151,7 @@ def interpolate_log_cubic(
     added to known values and every value is floored at 0. The spline is solved
     in Python only for stations that have such a gap; the fill values come back
     through a size-checked broadcast join, which keeps the panel's partitioning.
+    The panel is materialised once for the two uses (the fills and the join).
     """
     w = Window.partitionBy(key).orderBy(time).rowsBetween(UNBOUNDED_PRECEDING, 0)
     whole = Window.partitionBy(key)
@@ -159,9 +159,9 @@ def interpolate_log_cubic(
         {"_known": F.count(col).over(whole), "_seen": F.count(col).over(w)}
     )
     inner = F.col(col).isNull() & (F.col("_seen") > 0) & (F.col("_seen") < F.col("_known"))
-    staged = staged.withColumn(
-        "_solve", (F.max(inner.cast("int")).over(whole) == 1) & (F.col("_known") >= 4)
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    staged = materialize(
+        staged.withColumn("_solve", (F.max(inner.cast("int")).over(whole) == 1) & (F.col("_known") >= 4))
+    )
     schema = f"{key} string, {time} date, _spline double"
     fills = (
         staged.where("_solve")

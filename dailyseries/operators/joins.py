@@ -1,7 +1,8 @@
-"""Joins whose small side is broadcast only after its size has been checked."""
+"""Joins whose small side is broadcast only after its size has been checked, and materialisation."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +35,15 @@ def join_small(
     With a broadcast the big side keeps its partitioning and is not shuffled.
     """
     return big.join(sized_broadcast(small, max_rows), on, how)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several later uses and cut its lineage where possible.
+
+    With a checkpoint folder named by the session (shared by the cluster) the
+    rows are written there, which survives the loss of executors and keeps the
+    partitioning; without one they are cached in memory and on local disk.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -8,6 +8,10 @@ exploded per day, and no frame spans a whole series.
 
 from __future__ import annotations
 
+import zlib
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +55,25 @@ def backtest_origins(series: DataFrame, h: int = HORIZON) -> DataFrame:
     )
 
 
+def _draw_origins(p: float, seed: int):
+    """Per series: Binomial(k, p) origins, distinct and uniform among its ``k`` candidates."""
+
+    def draw(batches):
+        for pdf in batches:
+            items, origins = [], []
+            for item, k in zip(pdf["item_id"].to_numpy(), pdf["_k"].to_numpy()):
+                rng = np.random.default_rng([int(seed), zlib.crc32(str(item).encode("utf-8"))])
+                c = int(rng.binomial(int(k), p))
+                if c:
+                    chosen = np.sort(rng.choice(int(k), size=c, replace=False))
+                    items.append(np.repeat(item, c))
+                    origins.append(chosen.astype(np.int32))
+            if items:
+                yield pd.DataFrame({"item_id": np.concatenate(items), "origin": np.concatenate(origins)})
+
+    return draw
+
+
 def sample_train_origins(
     series: DataFrame,
     h: int = HORIZON,
@@ -62,23 +85,23 @@ def sample_train_origins(
 
     A series of length ``n`` has candidates ``0 .. n - h``. Each is kept with
     probability ``per_series * passes / m`` (at most 1), ``m`` being the mean
-    candidate count. The uniform draw is a hash of seed, item and origin, so
-    the same seed gives the same origins whatever the partitioning.
+    candidate count. Instead of a draw per candidate, each series draws how
+    many it keeps (binomial) and then that many distinct candidates, which has
+    the same distribution and costs work in proportion to the origins kept,
+    not to the length of the series. The generator is seeded by the seed and
+    the series id, so the same seed gives the same origins whatever the
+    partitioning.
     """
     n = F.size("target")
-    candidates = series.where(n >= h).select("item_id", "start", (n - h + 1).alias("_k"))
+    candidates = series.where(n >= h).select("item_id", F.to_date("start").alias("_start"), (n - h + 1).alias("_k"))
+    candidates = candidates.persist()
     mean_k = candidates.agg(F.avg("_k")).first()[0]
     if not mean_k:
         return series.sparkSession.createDataFrame([], "item_id string, origin int, forecast_start date")
     p = min(1.0, float(per_series) * int(passes) / float(mean_k))
-    exploded = candidates.select(
-        "item_id", "start", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)).alias("origin")
-    )
-    u = F.pmod(F.xxhash64(F.lit(int(seed)), F.col("item_id"), F.col("origin")), F.lit(1 << 53)) / float(1 << 53)
-    return exploded.where(u < p).select(
-        "item_id",
-        F.col("origin").cast("int").alias("origin"),
-        F.date_add(F.to_date("start"), F.col("origin")).alias("forecast_start"),
+    drawn = candidates.select("item_id", "_k").mapInPandas(_draw_origins(p, seed), "item_id string, origin int")
+    return drawn.join(candidates.select("item_id", "_start"), "item_id").select(
+        "item_id", "origin", F.date_add("_start", F.col("origin")).alias("forecast_start")
     )
 
 

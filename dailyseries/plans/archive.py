@@ -51,7 +51,7 @@ def nan_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nan_audit(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Missing-value audit of all splits in one run; the per-series detail is written beside it."""
     out = out_dir or default_output(spark, "nan_audit")
-    records = archive(spark, tables_dir).persist()
+    records = archive(spark, tables_dir)
     detail_path = write_run(spark, A.nan_details(records), os.path.join(out, "details"))
     summary = A.nan_summary(records)
     summary_path = write_run(spark, summary, os.path.join(out, "summary"), manifest={"details": detail_path})

@@ -56,7 +56,6 @@ def ingest_station_csv(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     out = out_dir or default_output(spark, "ingest_station_csv")
     loaded, bad_lines = C.read_station_csv(csv_lines(spark, tables_dir))
-    loaded = loaded.persist()
     bad_dates = O.quarantined_dates(loaded).select(
         "source_file", "line_no", F.col("raw_date").alias("line"), "reason"
     )

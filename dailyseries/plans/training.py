@@ -63,15 +63,15 @@ def train(
     """
     cfg = run_config(spark, tables_dir, run_id)
     base = out_dir or outputs.default_output(spark, os.path.join("forecasters", run_id))
-    series = archive(spark, tables_dir, "train").persist()
+    series = archive(spark, tables_dir, "train")
     origins = W.sample_train_origins(series, cfg.prediction_length, per_series, passes, seed).persist()
     n_windows = origins.count()
     windows = W.cut_windows(
         series, origins, past=cfg.past_length, future=cfg.prediction_length, with_future_values=True
     )
-    index = S.dense_index(series, "item_id")
+    index = S.dense_index(series.select("item_id"), "item_id").persist()
     model = M.fit_forecaster(windows, cfg, station_index=index)
-    cardinality = series.select("item_id").distinct().count()
+    cardinality = index.count()
     manifest = {
         "run_id": run_id,
         "target_column": cfg.target_column,

@@ -65,13 +65,17 @@ def write_dataset(
     Identical repeated records are written once. The run becomes visible to
     readers only when complete, replacing the earlier output as a whole.
     """
-    records = distinct_records(series).select(*RECORD_COLUMNS).persist()
+    records = distinct_records(series).select(*RECORD_COLUMNS)
+    manifest = {"target_column": target_column, "freq": freq, "prediction_length": int(prediction_length)}
+    written = outputs.write_run(spark, records, path, partition_by=("split",), manifest=manifest)
+    # Counts come from the written run: only the split folders and item ids are read.
     counts = {
         r["split"]: r["n"]
-        for r in records.groupBy("split").agg(F.count_distinct("item_id").alias("n")).collect()
+        for r in outputs.read_run(spark, written, records.schema)
+        .groupBy("split")
+        .agg(F.count_distinct("item_id").alias("n"))
+        .collect()
     }
-    manifest = {"target_column": target_column, "freq": freq, "prediction_length": int(prediction_length)}
-    outputs.write_run(spark, records, path, partition_by=("split",), manifest=manifest)
     row = dict(manifest)
     row.update({f"n_{s}": int(counts.get(s, 0)) for s in SPLITS})
     return spark.createDataFrame(

@@ -89,21 +89,23 @@ def file_headers(lines: DataFrame, columns=DECLARED_COLUMNS) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Every line after the header with its fields, field count and a quarantine reason or null."""
-    body = lines.where(F.col("line_no") > 1).join(
-        sized_broadcast(headers), "file_path", "left"
-    )
+    """Every line after the header with its fields, field count and a quarantine reason or null.
+
+    The fields are split in their own projection and later steps refer to the
+    column, so each line is tokenized once.
+    """
+    body = lines.where(F.col("line_no") > 1).join(sized_broadcast(headers), "file_path", "left")
+    tokens = body.withColumn("fields", _fields(F.col("line")))
     text = _strip_bom(F.col("line"))
-    fields = _fields(F.col("line"))
     reason = (
         F.when(F.col("header_names").isNull(), F.lit("no_header"))
         .when(F.trim(F.col("line")) == "", F.lit("blank"))
         .when(text == F.col("header_line"), F.lit("header_repeat"))
         .when(~F.col("line").rlike(LINE_PATTERN), F.lit("malformed_quotes"))
-        .when(F.size(fields) != F.size("header_names"), F.lit("field_count"))
+        .when(F.size("fields") != F.size("header_names"), F.lit("field_count"))
     )
-    return body.select(
-        "file_path", "line_no", "line", "header_names", "positions", fields.alias("fields"), reason.alias("reason")
+    return tokens.select(
+        "file_path", "line_no", "line", "header_names", "positions", "fields", reason.alias("reason")
     )
 
 
@@ -114,9 +116,10 @@ def bind_columns(classified: DataFrame, columns=DECLARED_COLUMNS) -> DataFrame:
         F.col("positions"), lambda p: F.when(p > 0, unquote_field(F.try_element_at(F.col("fields"), p)))
     )
     staged = ok.select(F.col("file_path").alias("source_file"), "line_no", bound.alias("_v"))
-    return staged.select(
-        "source_file", "line_no", *[F.col("_v")[i].alias(c) for i, c in enumerate(columns)]
-    )
+    # The row comes out of a generator, so later filters and projections on the
+    # bound columns read them instead of re-deriving them from the raw line.
+    row = F.struct(*[F.col("_v")[i].alias(c) for i, c in enumerate(columns)])
+    return staged.select("source_file", "line_no", F.inline(F.array(row)))
 
 
 def read_station_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
