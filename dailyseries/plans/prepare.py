@@ -37,7 +37,7 @@ def clean_stations(
 
 
 def clean_stations_as_written(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The cleaning job with the original slips: repeated days reject a station,
+    """The cleaning job as an earlier version of the rules ran it: repeated days reject a station,
     outliers take the temperature-range median, precipitation rises by 0.01."""
     return clean_stations(spark, tables_dir, out_dir, as_written=True)
 
