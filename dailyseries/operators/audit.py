@@ -44,12 +44,17 @@ def nan_summary(series: DataFrame) -> DataFrame:
     )
 
 
-def split_timeline(series: DataFrame) -> DataFrame:
+def split_timeline(series: DataFrame, first_n: int | None = None) -> DataFrame:
     """Start, end and length of every split of every series, and the first day it adds.
 
     Validation adds the days beyond train, test the days beyond validation
     (or beyond train when validation is absent); train adds all of its days.
+    ``first_n`` keeps only the first series in id order, as a plot of a few
+    series needs; by default every series is reported.
     """
+    if first_n is not None:
+        first = series.select("item_id").distinct().orderBy("item_id").limit(int(first_n))
+        series = series.join(F.broadcast(first), "item_id", "left_semi")
     n = F.size("target")
     start = F.to_date("start")
     per_item = Window.partitionBy("item_id")

@@ -131,6 +131,11 @@ def read_station_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return bind_columns(classified), quarantine
 
 
+def read_station_files(spark: SparkSession, paths, max_files: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Read headed daily-summary CSV files straight from storage: bound fields and quarantined lines."""
+    return read_station_csv(read_csv_lines(spark, paths, max_files))
+
+
 def csv_file_report(lines: DataFrame, loaded: DataFrame, columns=DECLARED_COLUMNS) -> DataFrame:
     """Per file: line count, loaded and quarantined lines, declared columns missing, extra columns."""
     declared = F.array(*[F.lit(c.upper()) for c in columns])
