@@ -172,3 +172,16 @@ def test_log_cubic_without_gaps_and_as_written_offset(spark):
 def test_log_cubic_floors_known_negatives(spark):
     df = series_frame(spark, [-1, 2, None], col="prcp")
     assert column(I.interpolate_log_cubic(df), "prcp") == [0, 2, None]
+
+
+def test_iqr_replacement_matches_pandas_quantiles(spark):
+    rng = np.random.default_rng(9)
+    values = rng.normal(15, 6, 500)
+    values[rng.choice(500, 12, replace=False)] += 90  # made-up spikes
+    df = series_frame(spark, list(map(float, values)))
+    got = np.array(column(I.replace_iqr_outliers(df, ("tmax",))))
+    s = pd.Series(values)
+    q1, q3 = s.quantile([0.25, 0.75])
+    iqr = q3 - q1
+    want = np.where((s < q1 - 1.5 * iqr) | (s > q3 + 1.5 * iqr), s.median(), s)
+    np.testing.assert_allclose(got, want, rtol=0, atol=1e-9)
