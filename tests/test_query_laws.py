@@ -1,6 +1,5 @@
 """Laws of the queries that have no exact reference SQL, checked on the odd tables."""
 
-import math
 
 import numpy as np
 import pytest

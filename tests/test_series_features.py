@@ -3,7 +3,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from dailyseries.operators import audit as A
 from dailyseries.operators import features as Fe

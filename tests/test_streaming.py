@@ -2,7 +2,6 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from dailyseries.operators import grid as G
 from dailyseries.operators import observations as O
