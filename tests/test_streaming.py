@@ -54,3 +54,18 @@ def test_intake_resumes_and_lets_earlier_late_rows_win(spark, scratch_dir):
     by_key = {(r["station"], str(r["date"])): r for r in got}
     assert by_key[("S", "2020-01-01")]["tmax"] == 99.9 and by_key[("S", "2020-01-02")]["tmax"] == 11.0
     assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 1
+
+
+def test_compaction_writes_the_current_table(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "incoming")
+    out = os.path.join(scratch_dir, "intake")
+    rows = [
+        ("S", "2020-01-01", "1", "100", None, None, "b.csv", 5),
+        ("S", "2020-01-01", "1", "150", None, None, "a.csv", 9),
+        ("S", "2020-01-02", "2", "110", None, None, "b.csv", 6),
+    ]
+    write_batch(spark, src, "only", rows)
+    intake.run_intake(spark, src, out, file_glob="*.parquet", schema=spark.createDataFrame([], RAW).schema)
+    path = intake.compact_intake(spark, out)
+    assert sorted(spark.read.parquet(path).collect()) == sorted(intake.read_intake(spark, out).collect())
+    assert {r["tmax"] for r in spark.read.parquet(path).collect()} == {15.0, 11.0}
