@@ -173,3 +173,19 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed.join(F.broadcast(facts), F.col("pattern")[0].eqNullSafe(F.col("source"))).select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"
     )
+
+
+def repeat_by_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them; their columns stay as they are.
+
+    Rows that share an id are one document to the mix: each of them is taken as often as the first. A row
+    without an id is taken once.
+    """
+    size = word_count(F.col(f"`{text}`"))
+    rows = docs.select(F.col(f"`{key}`").alias("id"), size.alias("size"), F.array(f"`{source}`").alias("sources")).where("id IS NOT NULL")
+    mixed, _ = mix(rows.groupBy("id").agg(F.max("size").alias("size"), F.min_by("sources", "sources").alias("sources")))
+    copies = mixed.select(F.col("id").alias("__id"), F.col("copies").alias("__copies"))
+    joined = docs.join(copies, F.col(f"`{key}`") == F.col("__id"), "left")
+    times = F.coalesce("__copies", F.lit(1))
+    repeated = joined.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), times)))
+    return repeated.drop("__id", "__copies", "__copy")
