@@ -8,7 +8,8 @@ their full sets. Documents are linked when their sets share at least 80 % of the
 documents form groups.
 
 Documents with equal sets are merged first, so thousands of copies cost no pairs. Candidates of a band are
-compared with one of them, and in later rounds only where a band still spans several groups.
+compared with a few of them. Where a band then still spans several groups, its members are compared with
+those that share one of their rarest shingles.
 
 Rules for odd input: a null or empty text has an empty set and is linked with nothing; a text
 with fewer words than a shingle has all its words as its only shingle; a row without an id is linked with
@@ -37,8 +38,8 @@ BAND_REGISTERS = 4
 BANDS = BUCKETS // BAND_REGISTERS
 # Pairs estimated this far below the limit are dropped: five standard errors of 128 registers.
 MARGIN = 0.18
-# Rounds that compare the members of a band with one of them, before the last one compares all that is apart.
-ROUNDS = 3
+# Members of a band that all others are compared with first.
+PARTNERS = 4
 
 
 def shingles(block: B.Block, rolling: B.Rolling, words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -183,6 +184,34 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataF
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a bigint, b bigint")
 
 
+def rare_partners(sets: DataFrame, least_percent: int) -> DataFrame:
+    """Pairs ``id``, ``other`` of different groups that can be linked at all.
+
+    Sets that share enough of their union also share one of their few rarest shingles: with ``n`` shingles,
+    one of the ``n - ceil(share * n) + 1`` rarest. Texts that have only a common passage in common don't.
+    """
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, batch.num_rows, 256):
+                part = batch.slice(low, 256)
+                keys = np.frombuffer(b"".join(part.column(2).to_pylist()), dtype=np.int64)
+                size = np.array([len(x) // 8 for x in part.column(2).to_pylist()])
+                own = [pa.array(np.repeat(part.column(i).to_numpy(), size)) for i in (0, 1)]
+                yield pa.RecordBatch.from_arrays([*own, pa.array(keys)], ["id", "group", "shingle"])
+
+    each = sets.select("id", "group", "shingles").mapInArrow(unpack, "id bigint, `group` bigint, shingle bigint")
+    uses = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses"))
+    ranked = each.join(uses, "shingle").groupBy("id", "group").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("all"))
+    size = F.size("all")
+    few = size - F.ceil(size * least_percent / 100).cast("int") + 1
+    rare = keep(ranked.select("id", "group", F.explode(F.slice("all", F.lit(1), few)).alias("one")).where("one.uses > 1").select("id", "group", "one.shingle"))
+    spread = rare.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    rare = rare.join(spread.select("shingle"), "shingle", "left_semi")
+    others = rare.select("shingle", F.col("id").alias("other"), F.col("group").alias("other_group"))
+    return rare.join(others, "shingle").where("group < other_group").select("id", "other")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``group`` (smallest id reachable) of everything in ``links`` (``a``, ``b``).
 
@@ -207,9 +236,9 @@ def group_near_duplicates(
 ) -> DataFrame:
     """``id``, ``n_shingles`` and ``group`` (smallest id of the linked documents) of every row.
 
-    Each round compares the members of a band with one of them, another one each time, wherever the band
-    holds several groups. Most links are found so. A last round compares what is still apart in a band,
-    member by member, so that no link is missed for the choice of partners.
+    The members of a band are first compared with a few of them, which finds most links. Then those that are
+    still in different groups are compared wherever a link is possible, so that none is missed for the choice
+    of partners.
     """
     sketches = keep(sketch_documents(docs, key, text, words))
     sets = keep(
@@ -222,25 +251,18 @@ def group_near_duplicates(
     members = keep(bands.join(shared, "band"))
     texts = docs.select(F.col(f"`{key}`").cast("bigint").alias("id"), F.col(f"`{text}`").alias("text"))
     full = keep(packed_shingles(texts.join(members.select("id").distinct(), "id", "left_semi"), words))
-    links, groups = None, members.select("id", F.col("id").alias("group")).distinct()
-    for turn in range(ROUNDS + 1):
-        placed = keep(members.join(groups, "id", "left").select("band", "id", F.coalesce("group", "id").alias("group")))
-        if turn < ROUNDS:
-            order = F.col("id") if turn == 0 else F.xxhash64("id", "band", F.lit(turn))
-            centre = placed.groupBy("band").agg(
-                F.min(F.struct(order.alias("order"), "id", "group")).alias("centre"), F.min("group").alias("low"), F.max("group").alias("high")
-            )
-            others = centre.where("low < high").select("band", F.col("centre.id").alias("other"), F.col("centre.group").alias("other_group"))
-            pairs = placed.join(others, "band").where("group <> other_group")
-        else:
-            mixed = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("band")
-            apart = placed.join(mixed, "band")
-            others = apart.select("band", F.col("id").alias("other"), F.col("group").alias("other_group"))
-            pairs = apart.join(others, "band").where("group < other_group")
-        pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-        found = keep(linked_pairs(likely_pairs(pairs, sets, least_percent), full, least_percent))
-        links = found if links is None else links.unionAll(found)
-        groups = components(links)
+
+    def link(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).where("a < b").distinct()
+        return keep(linked_pairs(likely_pairs(pairs, sets, least_percent), full, least_percent))
+
+    picks = [F.min("id"), *[F.min_by("id", F.xxhash64("id", "band", F.lit(n))) for n in range(1, PARTNERS)]]
+    partners = members.groupBy("band").agg(F.array_distinct(F.array(*picks)).alias("others"))
+    links = link(members.join(partners, "band").select("id", F.explode("others").alias("other")))
+    placed = members.join(components(links), "id", "left").select("band", "id", F.coalesce("group", "id").alias("group"))
+    spread = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    apart = placed.join(spread.select("band"), "band", "left_semi").select("id", "group").distinct()
+    groups = components(links.unionAll(link(rare_partners(apart.join(full, "id"), least_percent))))
     own = sets.select("set1", "set2", F.col("id").alias("first")).join(groups.withColumnRenamed("id", "first"), "first", "left")
     own = keep(own.select("set1", "set2", F.coalesce("group", "first").alias("group")))
     joined = sketches.select("id", "size", "set1", "set2").join(own, ["set1", "set2"], "left")
