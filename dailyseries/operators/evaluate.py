@@ -159,7 +159,7 @@ def mase(aligned: DataFrame, tests: DataFrame, h: int = 30, periodicity: int = 1
         .select(
             "run_id",
             "item_id",
-            (F.col("mae") / F.greatest(F.col("naive"), F.lit(EPS))).alias("mase"),
+            F.when(F.col("naive").isNotNull(), F.col("mae") / F.greatest("naive", F.lit(EPS))).alias("mase"),
         )
     )
 
@@ -188,7 +188,7 @@ def backtest_scores(aligned: DataFrame, tests: DataFrame, h: int = 30) -> DataFr
     return per.join(naive_error(tests, h), "item_id", "left").select(
         "run_id",
         "item_id",
-        (F.col("mae") / F.greatest(F.col("naive"), F.lit(EPS))).alias("mase"),
+        F.when(F.col("naive").isNotNull(), F.col("mae") / F.greatest("naive", F.lit(EPS))).alias("mase"),
         "smape",
         F.col("n_steps").cast("bigint").alias("n_steps"),
     )
@@ -232,7 +232,3 @@ def forecast_report(
         .join(band, ["run_id", "item_id", "date"], "left")
         .select("run_id", "item_id", "date", "actual", "median", "mean", "lower", "upper")
     )
-
-
-def dedupe_tests(series: DataFrame, split: str = "test") -> DataFrame:
-    return test_records(distinct_records(series), split)

@@ -33,7 +33,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailyseries.operators.features import DAILY_LAGS, SCALE_FLOOR
-from dailyseries.operators.joins import sized_broadcast
 from dailyseries.operators.windows import CONTEXT, HORIZON, past_length
 
 # Coordinates enter the model divided by these, to keep the normal equations well scaled.
@@ -263,7 +262,7 @@ def sample_paths(
         seed,
     )
     coords = _coords(F.col("static_real_features"))
-    staged = windows.join(sized_broadcast(model.station_bias.select("item_id", "bias")), "item_id", "left").select(
+    staged = windows.join(model.station_bias.select("item_id", "bias"), "item_id", "left").select(
         "item_id",
         "forecast_start",
         F.col("past_values"),
@@ -316,7 +315,7 @@ def forecast_loss(model: Forecaster, windows: DataFrame, by=()) -> DataFrame:
     const = math.lgamma((nu + 1) / 2) - math.lgamma(nu / 2) - 0.5 * math.log(nu * math.pi) - math.log(t_scale)
     rows = step_rows(windows, cfg).where(F.col("w") > 0)
     pred = model.pipeline.transform(rows).join(
-        sized_broadcast(model.station_bias.select("item_id", "bias")), "item_id", "left"
+        model.station_bias.select("item_id", "bias"), "item_id", "left"
     )
     z = (F.col("y") - F.col("prediction") - F.coalesce("bias", F.lit(0.0))) / t_scale
     nll = -(F.lit(const) - (nu + 1) / 2 * F.log1p(z * z / nu)) + F.log(F.col("scale"))

@@ -21,9 +21,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dailyseries.operators.joins import materialize, sized_broadcast
 from dailyseries.operators.observations import MEASURES, TEMPERATURES
-from dailyseries.operators.spline import spline_fill
+from dailyseries.operators.spline import spline_at
+from dailyseries.sources.shared import keep
 
 UNBOUNDED_PRECEDING = Window.unboundedPreceding
 
@@ -123,13 +123,13 @@ def fill_rolling_median(
     )
 
 
-def _spline_group(col: str, key: str, time: str, limit: int):
+def _spline_group(col: str, key: str, time: str):
     def fill(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(time)
         values = pdf[col].to_numpy(dtype=float, na_value=np.nan)
-        targets, logs = spline_fill(np.log1p(values + 0.01), limit)
-        rows = pdf.iloc[targets]
-        return pd.DataFrame({key: rows[key].to_numpy(), time: rows[time].to_numpy(), "_spline": logs})
+        logs = np.full(len(values), np.nan)  # a value of -1.01 or less has no logarithm and is no knot
+        logs[values > -1.01] = np.log1p(values[values > -1.01] + 0.01)
+        return pd.DataFrame({key: pdf[key].iloc[:1], "_fills": [spline_at(logs, np.flatnonzero(pdf["_gap"]))]})
 
     return fill
 
@@ -148,33 +148,34 @@ def interpolate_log_cubic(
     four or more of them, the first ``limit`` rows of each run of nulls lying
     between known points take ``exp(g) - 1 - 0.01 + offset``, where ``g`` is the
     not-a-knot spline; leading and trailing nulls stay null. Then ``offset`` is
-    added to known values and every value is floored at 0. The spline is solved
-    in Python only for stations that have such a gap; the fill values come back
-    through a size-checked broadcast join, which keeps the panel's partitioning.
-    The panel is materialised once for the two uses (the fills and the join).
+    added to known values and every value is floored at 0. Only station, date and
+    the measure go to Python, for stations that have such a gap; one row of fills
+    per station comes back, so the panel keeps its partitioning by station. The
+    panel is written to the shared folder once for the two uses.
     """
-    w = Window.partitionBy(key).orderBy(time).rowsBetween(UNBOUNDED_PRECEDING, 0)
-    whole = Window.partitionBy(key)
-    staged = df.withColumns(
-        {"_known": F.count(col).over(whole), "_seen": F.count(col).over(w)}
-    )
-    inner = F.col(col).isNull() & (F.col("_seen") > 0) & (F.col("_seen") < F.col("_known"))
-    staged = materialize(
-        staged.withColumn("_solve", (F.max(inner.cast("int")).over(whole) == 1) & (F.col("_known") >= 4))
+    w = Window.partitionBy(key).orderBy(time)
+    past, whole = w.rowsBetween(UNBOUNDED_PRECEDING, 0), Window.partitionBy(key)
+    known = F.col(col).isNotNull()
+    staged = df.withColumn("_row", F.row_number().over(w)).withColumns(
+        {"_last": F.max(F.when(known, F.col("_row"))).over(past), "_end": F.max(F.when(known, F.col("_row"))).over(whole)}
     )
-    schema = f"{key} string, {time} date, _spline double"
+    gap = ~known & (F.col("_row") < F.col("_end")) & (F.col("_row") - F.col("_last") <= limit)
+    staged = staged.withColumn("_gap", F.coalesce(gap, F.lit(False))).drop("_row", "_last", "_end")
+    staged = keep(staged.withColumn("_nth", F.sum(F.col("_gap").cast("int")).over(past)))
+    gappy = F.max("_nth").over(whole) > 0
     fills = (
-        staged.where("_solve")
-        .select(key, time, col)
+        staged.select(key, time, col, "_gap", gappy.alias("_solve"))
+        .where("_solve")
         .groupBy(key)
-        .applyInPandas(_spline_group(col, key, time, limit), schema=schema)
+        .applyInPandas(_spline_group(col, key, time), schema=f"{key} string, _fills array<double>")
     )
-    joined = staged.drop("_known", "_seen", "_solve").join(sized_broadcast(fills), [key, time], "left")
+    spline = F.when(F.col("_gap"), F.try_element_at("_fills", F.col("_nth").cast("int")))
     value = F.coalesce(
         F.col(col) + F.lit(float(offset)),
-        F.expm1(F.col("_spline")) - F.lit(0.01) + F.lit(float(offset)),
+        F.expm1(F.when(~F.isnan(spline), spline)) - F.lit(0.01) + F.lit(float(offset)),
     )
-    return joined.withColumn(col, F.when(value < 0, F.lit(0.0)).otherwise(value)).drop("_spline")
+    joined = staged.join(fills, key, "left")
+    return joined.withColumn(col, F.when(value < 0, F.lit(0.0)).otherwise(value)).drop("_fills", "_gap", "_nth")
 
 
 def fill_forward_backward(

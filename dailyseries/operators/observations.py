@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from dailyseries.functions.calendar import season
 from dailyseries.functions.parsing import as_double, parse_iso_date
-from dailyseries.operators.joins import counted_broadcast
 
 MEASURES = ("prcp", "tmax", "tmin", "tavg")
 TEMPERATURES = ("tmax", "tmin", "tavg")
@@ -133,8 +132,7 @@ def filter_min_history(
     Every row counts, repeated rows and repeated days included. With
     ``require_any`` the job stops with ``NoStationKept`` when no station qualifies.
     """
-    kept = station_row_counts(df, key).where(F.col("n_rows") >= min_rows).select(key).persist()
-    n = kept.count()
-    if require_any and n == 0:
+    kept = station_row_counts(df, key).where(F.col("n_rows") >= min_rows).select(key)
+    if require_any and not kept.head(1):
         raise NoStationKept(f"no station has {min_rows} or more rows with the target")
-    return df.join(counted_broadcast(kept, n), key, "left_semi")
+    return df.join(kept, key, "left_semi")

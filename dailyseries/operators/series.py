@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dailyseries.functions.parsing import nan_to_null
-from dailyseries.operators.joins import counted_broadcast
 
 SPLITS = ("train", "validation", "test")
 RECORD_KEY = ("split", "item_id")
@@ -78,11 +77,10 @@ def dense_index(df: DataFrame, keys, out: str = "station_index") -> DataFrame:
         (
             F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
         ).alias("_offset"),
-    ).persist()
-    n_parts = offsets.count()
+    )
     within = Window.partitionBy("_part").orderBy(*keys)
     return (
-        ranged.join(counted_broadcast(offsets, n_parts), "_part")
+        ranged.join(offsets, "_part")
         .select(
             *keys,
             (F.coalesce("_offset", F.lit(0)) + F.row_number().over(within) - 1).cast("bigint").alias(out),

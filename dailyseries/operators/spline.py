@@ -63,26 +63,16 @@ def evaluate_spline(x: np.ndarray, y: np.ndarray, moments: np.ndarray, xq: np.nd
     )
 
 
-def inner_gap_targets(known: np.ndarray, limit: int) -> np.ndarray:
-    """Positions of the first ``limit`` nulls of every run of nulls lying between known points."""
-    n = len(known)
-    idx = np.arange(n)
-    kpos = idx[known]
-    if len(kpos) == 0:
-        return idx[:0]
-    inside = (~known) & (idx > kpos[0]) & (idx < kpos[-1])
-    # Distance to the preceding known point; at most ``limit`` keeps the run's first rows.
-    last_known = np.maximum.accumulate(np.where(known, idx, -1))
-    return idx[inside & (idx - last_known <= limit)]
+def spline_at(values: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Spline through the non-NaN ``values`` at the positions ``targets``.
 
-
-def spline_fill(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and spline values for inner gaps of ``values`` (NaN marks a gap)."""
-    known = ~np.isnan(values)
-    targets = inner_gap_targets(known, limit)
-    if known.sum() < 4 or len(targets) == 0:
-        return targets[:0], np.empty(0)
-    x = np.flatnonzero(known).astype(float)
-    y = values[known]
-    moments = not_a_knot_moments(x, y)
-    return targets, evaluate_spline(x, y, moments, targets.astype(float))
+    NaN outside the known points, and everywhere with fewer than four of them.
+    """
+    x = np.flatnonzero(~np.isnan(values)).astype(float)
+    out = np.full(len(targets), np.nan)
+    if len(x) < 4:
+        return out
+    y = values[~np.isnan(values)]
+    inside = (targets > x[0]) & (targets < x[-1])
+    out[inside] = evaluate_spline(x, y, not_a_knot_moments(x, y), targets[inside].astype(float))
+    return out

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dailyseries.operators import evaluate as E
-from dailyseries.plans.archive import archive
 from dailyseries.sources.tables import read_table
 
 HORIZON = 30
@@ -17,7 +16,7 @@ def draws(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One test record per item; two differing test records of an item stop the query."""
-    return E.test_records(archive(spark, tables_dir, "test"))
+    return E.test_records(read_table(spark, tables_dir, "series_archive"))
 
 
 def forecast_median(spark: SparkSession, tables_dir: str) -> DataFrame:

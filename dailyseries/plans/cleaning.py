@@ -136,6 +136,7 @@ def seasonal_tmax_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     Only ``tmax`` runs through the filling steps; outliers are not repaired.
     Stops with an error when no station has enough history.
     """
+    P.require_kept_station(P.observations(spark, tables_dir))
     filled = _step(spark, tables_dir, "fill_station_median", measures=("tmax",))
     return (
         O.add_calendar(filled)

@@ -27,8 +27,13 @@ def target_rows(raw: DataFrame, target: str = TARGET) -> DataFrame:
     return O.drop_missing_target(scaled_rows(raw), target)
 
 
+def require_kept_station(raw: DataFrame, target: str = TARGET, min_rows: int = MIN_ROWS) -> None:
+    """Stop with ``NoStationKept`` when no station has enough rows for the panel."""
+    O.filter_min_history(target_rows(raw, target).select("station"), min_rows)
+
+
 def kept_rows(raw: DataFrame, target: str = TARGET, min_rows: int = MIN_ROWS) -> DataFrame:
-    return O.filter_min_history(target_rows(raw, target), min_rows)
+    return O.filter_min_history(target_rows(raw, target), min_rows, require_any=False)
 
 
 def grid_from_rows(
@@ -47,7 +52,7 @@ def grid_from_rows(
     carry = O.STATION_ATTRS if with_attrs else ()
     # Only the columns the grid needs go into the shuffle, so the scan reads only those.
     needed = ["station", "date", *O.SOURCE_ORDER, *carry, *dict.fromkeys([target, *measures])]
-    kept = O.filter_min_history(O.drop_missing_target(rows.select(*needed), target), min_rows)
+    kept = O.filter_min_history(O.drop_missing_target(rows.select(*needed), target), min_rows, require_any=False)
     days = G.dedupe_days(kept, on_duplicate=on_duplicate)
     if with_attrs:
         days = G.attach_station_attrs(days)

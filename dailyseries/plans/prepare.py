@@ -31,6 +31,7 @@ def clean_stations(
     """The whole cleaning job on the observations table, written as a new table run."""
     name = "clean_stations_as_written" if as_written else "clean_stations"
     out = out_dir or default_output(spark, name)
+    P.require_kept_station(P.observations(spark, tables_dir))
     panel = P.clean_panel(P.observations(spark, tables_dir), as_written=as_written)
     path = write_run(spark, panel.sortWithinPartitions("station", "date"), out)
     return read_run(spark, path, panel.schema)
@@ -44,7 +45,7 @@ def clean_stations_as_written(spark: SparkSession, tables_dir: str, out_dir: str
 
 def station_spans(rows: DataFrame, target: str = P.TARGET, min_rows: int = P.MIN_ROWS) -> DataFrame:
     """First and last grid day of every kept station, from typed rows without building the grid."""
-    kept = O.filter_min_history(O.drop_missing_target(rows, target), min_rows)
+    kept = O.filter_min_history(O.drop_missing_target(rows, target), min_rows, require_any=False)
     return kept.groupBy("station").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
 
 
@@ -91,6 +92,7 @@ def prepare_dataset(
     target, frequency and horizon). Each is a new committed run, so a rerun
     replaces the earlier output as a whole.
     """
+    P.require_kept_station(P.observations(spark, tables_dir))
     out = out_dir or default_output(spark, "prepare_dataset")
     rows = all_raw_rows(spark, tables_dir)
     clean = P.clean_panel_from_rows(rows, target=target)

@@ -22,7 +22,11 @@ RECORD_COLUMNS = ("split", "start", "target", "feat_static_cat", "feat_static_re
 
 def _records_path(spark: SparkSession, path: str) -> str:
     run_id = outputs.latest_run(spark, path)
-    return path if run_id is None else outputs.run_path(path, run_id)
+    if run_id is not None:
+        return outputs.run_path(path, run_id)
+    if outputs.path_exists(spark, outputs.run_path(path, "*")):
+        raise FileNotFoundError(f"no run of the dataset under {path} was completed")
+    return path
 
 
 def read_manifest(spark: SparkSession, path: str) -> dict:

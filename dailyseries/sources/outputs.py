@@ -7,8 +7,7 @@ rerun replaces the earlier output as a whole and a stopped run is never read.
 Nothing is removed: older runs stay until their owner clears them.
 
 The default base folder lies under the session's ``spark.checkpoint.dir``,
-the folder a cluster shares between its machines, or under the warehouse
-folder when no checkpoint folder is set.
+the folder a cluster shares between its machines.
 """
 
 from __future__ import annotations
@@ -17,18 +16,11 @@ import datetime as dt
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by the session for checkpoints and job outputs."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return root
+from dailyseries.sources.shared import shared_root
 
 
 def default_output(spark: SparkSession, job: str) -> str:
@@ -56,12 +48,22 @@ def commit_run(spark: SparkSession, base: str, run_id: str, manifest: dict | Non
     )
 
 
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches the path; other errors of the store are not taken for an absence."""
+    try:
+        spark.read.text(pattern)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def latest_run(spark: SparkSession, base: str) -> str | None:
     """The newest committed run of a job output, or None when there is none."""
-    try:
-        commits = spark.read.json(os.path.join(base, "commits", "*"))
-    except Exception:  # no commit folder yet
+    if not path_exists(spark, os.path.join(base, "commits", "*")):
         return None
+    commits = spark.read.json(os.path.join(base, "commits", "*"))
     if "run_id" not in commits.columns:
         return None
     row = commits.agg(F.max("run_id").alias("r")).first()

@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dailyseries.operators.joins import sized_broadcast
 from dailyseries.operators.observations import DECLARED_COLUMNS
 
 # One CSV field: a quoted field with doubled quotes inside, or text without quotes or commas.
@@ -28,20 +27,15 @@ FIELD_PATTERN = rf",({FIELD})"
 BYTE_ORDER_MARK = "\ufeff"
 
 
-def read_csv_lines(spark: SparkSession, paths, max_files: int | None = None) -> DataFrame:
+def read_csv_lines(spark: SparkSession, paths) -> DataFrame:
     """Physical lines of CSV files as ``(file_path, line_no, line)``, numbered from 1.
 
     Each file is read whole and split into lines, so line numbers are exact;
-    one file is one record, bounded by the size of one station's file. With
-    ``max_files`` only the first files in path order are read: the sorted
-    path list is cut and joined back, so the cut does not depend on listing order.
+    one file is one record, bounded by the size of one station's file.
     """
     files = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_path"), F.col("value")
     )
-    if max_files is not None:
-        first = files.select("file_path").orderBy("file_path").limit(int(max_files))
-        files = files.join(F.broadcast(first), "file_path", "left_semi")
     lines = files.select(
         "file_path", F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("_i", "line")
     )
@@ -94,7 +88,7 @@ def classify_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     The fields are split in their own projection and later steps refer to the
     column, so each line is tokenized once.
     """
-    body = lines.where(F.col("line_no") > 1).join(sized_broadcast(headers), "file_path", "left")
+    body = lines.where(F.col("line_no") > 1).join(headers, "file_path", "left")
     tokens = body.withColumn("fields", _fields(F.col("line")))
     text = _strip_bom(F.col("line"))
     reason = (
@@ -131,9 +125,9 @@ def read_station_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return bind_columns(classified), quarantine
 
 
-def read_station_files(spark: SparkSession, paths, max_files: int | None = None) -> tuple[DataFrame, DataFrame]:
+def read_station_files(spark: SparkSession, paths) -> tuple[DataFrame, DataFrame]:
     """Read headed daily-summary CSV files straight from storage: bound fields and quarantined lines."""
-    return read_station_csv(read_csv_lines(spark, paths, max_files))
+    return read_station_csv(read_csv_lines(spark, paths))
 
 
 def csv_file_report(lines: DataFrame, loaded: DataFrame, columns=DECLARED_COLUMNS) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from dailyseries.operators import observations as O
 from dailyseries.sources import outputs
+from dailyseries.sources.tables import table_path
 
 INTAKE_COLUMNS = ("station", "date", "prcp", "tmax", "tmin", "tavg", "source_file", "line_no")
 
@@ -38,22 +39,34 @@ def first_in_source_order(rows: DataFrame) -> DataFrame:
     return best.select("station", "date", *[F.col(f"_r.{c}").alias(c) for c in O.MEASURES], "_r.source_file", "_r.line_no")
 
 
-def intake_batch(batch: DataFrame, out_dir: str) -> None:
+def intake_batch(batch: DataFrame, out_dir: str, batch_id: int = 0) -> None:
     """Process one micro-batch: quarantine invalid dates, append the batch's first rows."""
+    number = F.lit(batch_id).cast("bigint")
     typed = O.scale_units(O.type_observations(batch)).persist()
     bad = O.quarantined_dates(batch)
-    bad.write.mode("append").parquet(os.path.join(out_dir, "quarantine"))
+    bad.withColumn("batch_id", number).write.mode("append").parquet(os.path.join(out_dir, "quarantine"))
     valid = typed.where(F.col("date").isNotNull())
-    first_in_source_order(valid).write.mode("append").parquet(os.path.join(out_dir, "updates"))
+    first_in_source_order(valid).withColumn("batch_id", number).write.mode("append").parquet(os.path.join(out_dir, "updates"))
     typed.unpersist()
 
 
 def read_intake(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current intake table: one row per station and valid day, first in source order."""
     updates = spark.read.parquet(os.path.join(out_dir, "updates"))
+    base = os.path.join(out_dir, "compacted")
+    run_id = outputs.latest_run(spark, base)
+    if run_id is not None:
+        through = int(spark.read.json(os.path.join(base, "commits", run_id)).first()["through"])
+        compacted = spark.read.schema(updates.drop("batch_id").schema).parquet(outputs.run_path(base, run_id))
+        updates = updates.where(F.col("batch_id") > through).drop("batch_id").unionByName(compacted)
     return first_in_source_order(updates).select(*INTAKE_COLUMNS)
 
 
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows set aside, once each: a batch replayed after a stop has written its rows again."""
+    return spark.read.parquet(os.path.join(out_dir, "quarantine")).distinct()
+
+
 def run_intake(
     spark: SparkSession,
     source_dir: str,
@@ -74,7 +87,7 @@ def run_intake(
         schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
     stream = reader.schema(schema).parquet(source_dir)
     query = (
-        stream.writeStream.foreachBatch(lambda df, _batch_id: intake_batch(df, out_dir))
+        stream.writeStream.foreachBatch(lambda df, batch_id: intake_batch(df, out_dir, batch_id))
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
         .trigger(availableNow=True)
         .start()
@@ -83,14 +96,24 @@ def run_intake(
 
 
 def compact_intake(spark: SparkSession, out_dir: str) -> str:
-    """Write the current intake table as a new committed run; returns its path."""
-    return outputs.write_run(spark, read_intake(spark, out_dir), os.path.join(out_dir, "compacted"))
+    """Write the current intake table as a new committed run; returns its path.
+
+    Later reads take this run and the updates of the batches after it. Call it between two intakes.
+    """
+    through = spark.read.parquet(os.path.join(out_dir, "updates")).agg(F.max("batch_id")).first()[0]
+    manifest = {"through": -1 if through is None else through}
+    return outputs.write_run(spark, read_intake(spark, out_dir), os.path.join(out_dir, "compacted"), manifest=manifest)
 
 
 def stream_dedupe_days(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the observations table through the intake and return the current table."""
+    """Stream the observations table through the intake and return the current table.
+
+    The default output belongs to the files as they are now: a replaced file starts a new intake.
+    """
     if out_dir is None:
-        key = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
+        file = [F.col(f"_metadata.file_{x}").cast("string") for x in ("path", "size", "modification_time")]
+        files = spark.read.parquet(table_path(tables_dir, "observations")).select(*file).distinct().collect()
+        key = hashlib.sha1(repr(sorted(map(tuple, files))).encode("utf-8")).hexdigest()[:12]
         out_dir = outputs.default_output(spark, os.path.join("stream_dedupe_days", key))
     run_intake(spark, tables_dir, out_dir, file_glob="observations.parquet")
     return read_intake(spark, out_dir)

@@ -54,3 +54,12 @@ def test_differing_test_records_are_an_error(spark):
     )
     with pytest.raises(Exception, match="differing"):
         E.test_records(df).collect()
+
+
+def test_no_history_pair_gives_null_mase(spark):
+    day = dt.date(2020, 1, 2)
+    aligned = spark.createDataFrame([("r", "a", 0, day, 1.0, 2.0)], "run_id string, item_id string, step int, date date, forecast double, actual double")
+    tests = spark.createDataFrame([("a", dt.datetime(2020, 1, 1), [1.0, 2.0])], "item_id string, start timestamp_ntz, target array<float>")
+    assert E.mase(aligned, tests, h=1).first()["mase"] is None
+    scores = E.backtest_scores(aligned, tests, h=1)
+    assert scores.first()["mase"] is None and E.backtest_summary(scores).first()["mean_mase"] is None

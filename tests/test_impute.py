@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import column, series_frame
 from dailyseries.operators import impute as I
-from dailyseries.operators.spline import evaluate_spline, not_a_knot_moments, spline_fill
+from dailyseries.operators.spline import evaluate_spline, not_a_knot_moments, spline_at
 
 
 def test_linear_interpolation_limit_and_trailing_values(spark):
@@ -145,10 +145,22 @@ def test_spline_moments_match_a_dense_solve():
     np.testing.assert_allclose(not_a_knot_moments(x, y), _dense_not_a_knot(x, y), rtol=1e-8, atol=1e-8)
 
 
-def test_spline_fill_targets_only_inner_gap_heads():
-    v = np.array([np.nan, 1, 2, np.nan, np.nan, 3, 4] + [np.nan] * 12 + [5, np.nan])
-    targets, _ = spline_fill(v, limit=10)
-    assert list(targets) == [3, 4] + list(range(7, 17))
+def test_spline_stays_between_known_points():
+    v = np.array([np.nan, 1, 2, np.nan, np.nan, 3, 4, np.nan])
+    out = spline_at(v, np.array([0, 3, 4, 7]))
+    assert list(np.isnan(out)) == [True, False, False, True]
+
+
+def test_log_cubic_fills_only_inner_gap_heads(spark):
+    values = [None, 1, 2, None, None, 3, 4] + [None] * 12 + [5, None]
+    out = column(I.interpolate_log_cubic(series_frame(spark, values, col="prcp")), "prcp")
+    assert [i for i, v in enumerate(out) if v is None] == [0, 17, 18, 20]
+
+
+def test_log_cubic_counts_the_gap_from_a_value_without_logarithm(spark):
+    values = [1, 2, 3, -5] + [None] * 12 + [4, 5]  # -5 has no logarithm but is no gap
+    out = column(I.interpolate_log_cubic(series_frame(spark, values, col="prcp")), "prcp")
+    assert out[3] == 0 and [i for i, v in enumerate(out) if v is None] == [14, 15]
 
 
 def test_log_cubic_step_on_spark(spark):

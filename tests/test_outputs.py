@@ -3,6 +3,7 @@ import os
 
 import pytest
 
+from dailyseries.plans import backtest
 from dailyseries.sources import dataset as D
 from dailyseries.sources import outputs
 
@@ -61,3 +62,20 @@ def test_empty_runs_read_back_with_their_schema(spark, scratch_dir):
     path = outputs.write_run(spark, df, os.path.join(scratch_dir, "empty"), partition_by=("s",))
     back = outputs.read_run(spark, path, df.schema)
     assert back.count() == 0 and set(back.columns) == {"id", "s"}
+
+
+def test_an_unfinished_run_is_not_a_dataset(spark, scratch_dir):
+    row = [("test", dt.datetime(2020, 1, 1), [1.0], [0], [0.0, 0.0, 0.0], "a")]
+    df = spark.createDataFrame(row, SCHEMA)
+    df.write.parquet(outputs.run_path(scratch_dir, "stopped"))
+    with pytest.raises(FileNotFoundError):
+        D.read_dataset(spark, scratch_dir)
+
+
+def test_differing_test_records_stop_the_alignment(spark, scratch_dir):
+    rows = [("test", dt.datetime(2020, 1, 1), [float(v)] * 40, [0], [0.0, 0.0, 0.0], "a") for v in (1, 2)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(os.path.join(scratch_dir, "series_archive.parquet"))
+    draw = [("r", "a", 0, 0, dt.date(2020, 1, 11), 1.0)]
+    spark.createDataFrame(draw, "run_id string, item_id string, sample_id int, step int, date date, value double").write.parquet(os.path.join(scratch_dir, "forecast_draws.parquet"))
+    with pytest.raises(Exception, match="two differing test records"):
+        backtest.align_forecast(spark, scratch_dir).collect()

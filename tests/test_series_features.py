@@ -182,9 +182,3 @@ def test_seeded_batches_shuffle_and_number_epochs(spark):
     assert sorted({r["epoch"] for r in rows}) == [0, 1, 2]
     first_batch = sorted(r["item_id"] for r in rows if r["batch_id"] == 0)
     assert first_batch != [f"I{i:03d}" for i in range(64)]
-
-
-def test_split_timeline_first_series_only(spark):
-    df = packed(spark, [rec("test", f"I{i}", [1.0] * 3) for i in range(5)])
-    out = A.split_timeline(df, first_n=2).collect()
-    assert sorted(r["item_id"] for r in out) == ["I0", "I1"]

@@ -85,12 +85,3 @@ def test_field_split(spark, line, n):
     df = spark.createDataFrame([(line,)], "line string")
     got = df.select(C._fields(df["line"]).alias("f")).first()["f"]
     assert len(got) == n
-
-
-def test_file_cap_takes_the_first_paths_in_order(spark, scratch_dir):
-    for name in ("c.csv", "a.csv", "b.csv"):
-        with open(os.path.join(scratch_dir, name), "w", encoding="utf-8") as fh:
-            fh.write("\n".join(FILE_A) + "\n")
-    lines = C.read_csv_lines(spark, os.path.join(scratch_dir, "*.csv"), max_files=2)
-    names = sorted({os.path.basename(r["file_path"]) for r in lines.select("file_path").distinct().collect()})
-    assert names == ["a.csv", "b.csv"]

@@ -69,3 +69,20 @@ def test_compaction_writes_the_current_table(spark, scratch_dir):
     path = intake.compact_intake(spark, out)
     assert sorted(spark.read.parquet(path).collect()) == sorted(intake.read_intake(spark, out).collect())
     assert {r["tmax"] for r in spark.read.parquet(path).collect()} == {15.0, 11.0}
+
+
+def test_replayed_batches_and_compaction_double_nothing(spark, scratch_dir):
+    rows = [("S", "2020-01-01", "1", "100", None, None, "b.csv", 5), ("S", "2020-02-30", "2", "110", None, None, "b.csv", 7)]
+    batch = spark.createDataFrame(rows, RAW)
+    for _ in range(2):
+        intake.intake_batch(batch, scratch_dir, 0)
+    assert intake.read_quarantine(spark, scratch_dir).count() == 1 == intake.read_intake(spark, scratch_dir).count()
+    intake.compact_intake(spark, scratch_dir)
+    intake.intake_batch(spark.createDataFrame([("S", "2020-01-01", "1", "150", None, None, "a.csv", 1), ("T", "2020-01-01", "1", "7", None, None, "t.csv", 1)], RAW), scratch_dir, 1)
+    assert {(r["station"], r["tmax"]) for r in intake.read_intake(spark, scratch_dir).collect()} == {("S", 15.0), ("T", 0.7)}
+
+
+def test_a_replaced_file_is_read_again(spark, scratch_dir):
+    for value in ("100", "2000"):
+        write_batch(spark, scratch_dir, "observations", [("S", "2020-01-01", "1", value, None, None, "b.csv", 5)])
+        assert intake.stream_dedupe_days(spark, scratch_dir).first()["tmax"] == int(value) / 10
