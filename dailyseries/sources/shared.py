@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,3 +35,13 @@ def keep(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return df.checkpoint(eager=True)
+
+
+def keep_table(df: DataFrame) -> DataFrame:
+    """Like ``keep``, as a compressed Parquet table: smaller for many narrow rows.
+
+    The table stays in the shared folder under ``kept`` until the folder's owner clears it.
+    """
+    path = os.path.join(shared_root(df.sparkSession), "kept", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
