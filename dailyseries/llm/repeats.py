@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dailyseries.llm import blocks as B
 from dailyseries.llm.anchors import anchored
-from dailyseries.sources.shared import keep
+from dailyseries.sources.shared import keep_table
 
 # Bytes of text cut into pieces at a time: small arrays stay in the processor's cache.
 CUT_BYTES = 256 << 10
@@ -176,7 +176,7 @@ def repeated_spans(docs: DataFrame, units: Units, index: Index, length: int, gra
     ``runs`` is null where nothing repeats. Rows without an id are not compared.
     """
     texts = docs.select("id", "text")
-    settled = keep(_settle(_pieces(texts.where("id IS NOT NULL AND text IS NOT NULL"), units, length, gram), keep_first))
+    settled = keep_table(_settle(_pieces(texts.where("id IS NOT NULL AND text IS NOT NULL"), units, length, gram), keep_first))
     compared = _shared_windows(_fetch(texts, settled.where("key IS NOT NULL"), units, length), index, length)
     runs = settled.where("key IS NULL").select("id", "at", "count").unionAll(compared)
     return texts.join(runs.groupBy("id").agg(F.collect_list(F.struct("at", "count")).alias("runs")), "id", "left")
