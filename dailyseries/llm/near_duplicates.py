@@ -7,9 +7,10 @@ registers, corrected for registers that agree by chance, drops clear misses; the
 their full sets. Documents are linked when their sets share at least 80 % of their union, and linked
 documents form groups.
 
-Documents with equal sets are merged first, so thousands of copies cost no pairs. Candidates of a band are
-compared with a few of them. Where a band then still spans several groups, its members are compared with
-those that share one of their rarest shingles.
+Documents with equal sets are merged first, so thousands of copies cost no pairs. Each document is first
+compared with the candidate that agrees with most others, usually the original of many edited copies, and with
+two more. Where a band then still spans several groups, its members are joined with those of the other groups,
+and parity bits of their sets keep pairs out of the result that cannot be linked.
 
 Rules for odd input: a null or empty text has an empty set and is linked with nothing; a text
 with fewer words than a shingle has all its words as its only shingle; a row without an id is linked with
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailyseries.llm import blocks as B
-from dailyseries.sources.shared import keep
+from dailyseries.sources.shared import keep, keep_table
 from dailyseries.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -38,8 +39,8 @@ BAND_REGISTERS = 4
 BANDS = BUCKETS // BAND_REGISTERS
 # Pairs estimated this far below the limit are dropped: five standard errors of 128 registers.
 MARGIN = 0.18
-# Members of a band that all others are compared with first.
-PARTNERS = 4
+# Parity bits per set, in words of 64 bits.
+PARITY_WORDS = 16
 
 
 def shingles(block: B.Block, rolling: B.Rolling, words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -91,8 +92,19 @@ def registers(row: np.ndarray, keys: np.ndarray, texts: int) -> np.ndarray:
     return sketch.reshape(texts, BUCKETS)
 
 
+def parities(row: np.ndarray, keys: np.ndarray, texts: int) -> np.ndarray:
+    """Parity bits [text, word]: each shingle flips one bit.
+
+    Shared shingles flip the same bit in both sets, so two sets differ in at least as many shingles as bits.
+    """
+    bits = PARITY_WORDS * 64
+    place = (B.mix(keys ^ np.uint64(0x3C3C3C3C3C3C3C3C)) % np.uint64(bits)).astype(np.int64)
+    odd = (np.bincount(row * bits + place, minlength=texts * bits) & 1).astype(np.uint8)
+    return np.packbits(odd).view(np.int64).reshape(texts, PARITY_WORDS)
+
+
 def sketch_documents(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
-    """``id``, set size, two hashes of the whole set and the registers of every document."""
+    """``id``, set size, two hashes of the whole set, registers and parity bits of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling = B.Rolling()
@@ -103,14 +115,16 @@ def sketch_documents(docs: DataFrame, key: str, text: str, words: int) -> DataFr
             for salt in (3, 5):
                 total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(B.mix(keys * np.uint64(salt)), dtype=np.uint64)])
                 whole.append(pa.array((total[at[1:]] - total[at[:-1]]).astype(np.int64)))
-            sketch = registers(row, keys, block.rows)
+            sketch = pa.array([r.tobytes() for r in registers(row, keys, block.rows)], pa.binary())
+            starts = pa.array(np.arange(block.rows + 1, dtype=np.int32) * PARITY_WORDS)
+            parity = pa.ListArray.from_arrays(starts, pa.array(parities(row, keys, block.rows).ravel()))
             yield pa.RecordBatch.from_arrays(
-                [block.batch.column(0), pa.array(np.diff(at)), *whole, pa.array([r.tobytes() for r in sketch], pa.binary())],
-                ["id", "size", "set1", "set2", "sketch"],
+                [block.batch.column(0), pa.array(np.diff(at)), *whole, sketch, parity],
+                ["id", "size", "set1", "set2", "sketch", "parity"],
             )
 
     rows = docs.select(F.col(f"`{key}`").cast("bigint").alias("id"), F.col(f"`{text}`").alias("text"))
-    return rows.mapInArrow(run, "id bigint, size bigint, set1 bigint, set2 bigint, sketch binary")
+    return rows.mapInArrow(run, "id bigint, size bigint, set1 bigint, set2 bigint, sketch binary, parity array<bigint>")
 
 
 def band_keys(sets: DataFrame) -> DataFrame:
@@ -184,32 +198,37 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataF
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a bigint, b bigint")
 
 
-def rare_partners(sets: DataFrame, least_percent: int) -> DataFrame:
-    """Pairs ``id``, ``other`` of different groups that can be linked at all.
+def first_partners(members: DataFrame) -> DataFrame:
+    """Pairs ``id``, ``other``: up to three candidates of every document, from its bands.
 
-    Sets that share enough of their union also share one of their few rarest shingles: with ``n`` shingles,
-    one of the ``n - ceil(share * n) + 1`` rarest. Texts that have only a common passage in common don't.
+    One is the candidate whose own bands have most members. All edited copies of a text agree most with the
+    text itself, so it links them even where two copies differ too much. The others are chosen by hash.
     """
+    popular = members.groupBy("id").agg(F.sum("members").alias("popular"))
+    picks = (
+        members.join(popular, "id")
+        .groupBy("band")
+        .agg(F.max(F.struct("popular", "id")).alias("top"), F.min(F.struct(F.xxhash64("id", "band").alias("draw"), "id")).alias("one"))
+    )
+    chosen = members.join(picks, "band").groupBy("id").agg(F.max("top").alias("top"), F.min("one").alias("low"), F.max("one").alias("high"))
+    return chosen.select("id", F.explode(F.array_distinct(F.array("top.id", "low.id", "high.id"))).alias("other"))
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low in range(0, batch.num_rows, 256):
-                part = batch.slice(low, 256)
-                keys = np.frombuffer(b"".join(part.column(2).to_pylist()), dtype=np.int64)
-                size = np.array([len(x) // 8 for x in part.column(2).to_pylist()])
-                own = [pa.array(np.repeat(part.column(i).to_numpy(), size)) for i in (0, 1)]
-                yield pa.RecordBatch.from_arrays([*own, pa.array(keys)], ["id", "group", "shingle"])
-
-    each = sets.select("id", "group", "shingles").mapInArrow(unpack, "id bigint, `group` bigint, shingle bigint")
-    uses = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses"))
-    ranked = each.join(uses, "shingle").groupBy("id", "group").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("all"))
-    size = F.size("all")
-    few = size - F.ceil(size * least_percent / 100).cast("int") + 1
-    rare = keep(ranked.select("id", "group", F.explode(F.slice("all", F.lit(1), few)).alias("one")).where("one.uses > 1").select("id", "group", "one.shingle"))
-    spread = rare.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    rare = rare.join(spread.select("shingle"), "shingle", "left_semi")
-    others = rare.select("shingle", F.col("id").alias("other"), F.col("group").alias("other_group"))
-    return rare.join(others, "shingle").where("group < other_group").select("id", "other")
+
+def pairs_between_groups(members: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
+    """Pairs ``id``, ``other`` that share a band, are in different groups and can be linked at all.
+
+    ``members`` has ``band``, ``id`` and ``group``. Sizes and parity bits rule out pairs inside the join, and
+    never a linked one: with ``t`` shingles in both sets together and similarity ``s``, linked sets differ in at
+    most ``t * (1 - s) / (1 + s)`` shingles.
+    """
+    spread = members.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    apart = members.join(spread.select("band"), "band", "left_semi")
+    apart = keep_table(apart.join(sets.select("id", "size", "parity"), "id"))
+    differ = " + ".join(f"bit_count(a.parity[{n}] ^ b.parity[{n}])" for n in range(PARITY_WORDS))
+    possible = f"""a.band = b.band AND a.`group` < b.`group`
+        AND 100 * least(a.size, b.size) >= {least_percent} * greatest(a.size, b.size)
+        AND {100 + least_percent} * ({differ}) <= {100 - least_percent} * (a.size + b.size)"""
+    return apart.alias("a").join(apart.alias("b"), F.expr(possible)).select(F.col("a.id").alias("id"), F.col("b.id").alias("other"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -236,33 +255,31 @@ def group_near_duplicates(
 ) -> DataFrame:
     """``id``, ``n_shingles`` and ``group`` (smallest id of the linked documents) of every row.
 
-    The members of a band are first compared with a few of them, which finds most links. Then those that are
-    still in different groups are compared wherever a link is possible, so that none is missed for the choice
-    of partners.
+    Each document is first compared with a few candidates, which finds most links. Then those that are still in
+    different groups are compared wherever a link is possible, so that none is missed for the choice of
+    candidates.
     """
-    sketches = keep(sketch_documents(docs, key, text, words))
-    sets = keep(
+    sketches = keep_table(sketch_documents(docs, key, text, words))
+    sets = keep_table(
         sketches.where("size > 0 AND id IS NOT NULL")
         .groupBy("set1", "set2")
-        .agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
+        .agg(F.min("id").alias("id"), *[F.first(name).alias(name) for name in ("size", "sketch", "parity")])
     )
     bands = band_keys(sets)
-    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("band")
-    members = keep(bands.join(shared, "band"))
+    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    members = keep_table(bands.join(shared, "band"))
     texts = docs.select(F.col(f"`{key}`").cast("bigint").alias("id"), F.col(f"`{text}`").alias("text"))
-    full = keep(packed_shingles(texts.join(members.select("id").distinct(), "id", "left_semi"), words))
 
     def link(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).where("a < b").distinct()
-        return keep(linked_pairs(likely_pairs(pairs, sets, least_percent), full, least_percent))
+        likely = keep_table(likely_pairs(pairs, sets, least_percent))
+        either = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        full = keep_table(packed_shingles(texts.join(either, "id", "left_semi"), words))
+        return keep_table(linked_pairs(likely, full, least_percent))
 
-    picks = [F.min("id"), *[F.min_by("id", F.xxhash64("id", "band", F.lit(n))) for n in range(1, PARTNERS)]]
-    partners = members.groupBy("band").agg(F.array_distinct(F.array(*picks)).alias("others"))
-    links = link(members.join(partners, "band").select("id", F.explode("others").alias("other")))
+    links = link(first_partners(members))
     placed = members.join(components(links), "id", "left").select("band", "id", F.coalesce("group", "id").alias("group"))
-    spread = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    apart = placed.join(spread.select("band"), "band", "left_semi").select("id", "group").distinct()
-    groups = components(links.unionAll(link(rare_partners(apart.join(full, "id"), least_percent))))
+    groups = components(links.unionAll(link(pairs_between_groups(placed, sets, least_percent))))
     own = sets.select("set1", "set2", F.col("id").alias("first")).join(groups.withColumnRenamed("id", "first"), "first", "left")
     own = keep(own.select("set1", "set2", F.coalesce("group", "first").alias("group")))
     joined = sketches.select("id", "size", "set1", "set2").join(own, ["set1", "set2"], "left")
