@@ -273,7 +273,8 @@ def group_near_duplicates(
     def link(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).where("a < b").distinct()
         likely = keep_table(likely_pairs(pairs, sets, least_percent))
-        either = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        # written first, so that its size is known and a short list does not make Spark shuffle the texts
+        either = keep_table(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct())
         full = keep_table(packed_shingles(texts.join(either, "id", "left_semi"), words))
         return keep_table(linked_pairs(likely, full, least_percent))
 

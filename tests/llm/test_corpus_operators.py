@@ -136,6 +136,19 @@ def test_near_duplicate_groups_are_complete(docs, texts, size):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(i for i in group if group[i] == i)
 
 
+def test_edited_copies_are_grouped_through_their_original(spark):
+    """Each copy is close to the original only; texts with more edits stay alone."""
+    original = [f"w{n}" for n in range(200)]
+
+    def edited(i, edits):
+        places = random.Random(i).sample(range(1, 199, 3), edits)
+        return " ".join(f"new{i}x{n}" if n in places else w for n, w in enumerate(original))
+
+    rows = [(i, edited(i, 8)) for i in range(40)] + [(40, " ".join(original))] + [(i, edited(i, 14)) for i in range(41, 60)]
+    got = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), words=2)
+    assert {r["id"]: r["group"] for r in got.collect()} == {i: 0 if i <= 40 else i for i in range(60)}
+
+
 def test_benchmark_passages(spark, docs, texts):
     items = [(1, " ".join(words(texts[1][1])[3:30])), (2, "two, words"), (None, "one"), (4, None), (5, "never seen at all")]
     marked = decontaminate.mark_items(docs, spark.createDataFrame(items, "item_id int, text string"))
