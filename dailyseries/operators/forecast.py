@@ -148,13 +148,19 @@ def step_rows(windows: DataFrame, config: ForecastConfig) -> DataFrame:
 
 
 class Forecaster:
-    """A fitted forecaster: regression pipeline, per-station bias, noise scale and settings."""
+    """A fitted forecaster: regression pipeline, per-station bias, noise scale and settings.
 
-    def __init__(self, config: ForecastConfig, pipeline: PipelineModel, station_bias: DataFrame, sigma: float):
+    ``n_windows`` is the number of windows it was fitted on, if known.
+    """
+
+    def __init__(
+        self, config: ForecastConfig, pipeline: PipelineModel, station_bias: DataFrame, sigma: float, n_windows: int | None = None
+    ):
         self.config = config
         self.pipeline = pipeline
         self.station_bias = station_bias
         self.sigma = float(sigma)
+        self.n_windows = n_windows
 
     @property
     def coefficients(self) -> np.ndarray:
@@ -176,7 +182,7 @@ class Forecaster:
         config = ForecastConfig.from_dict(manifest)
         pipeline = PipelineModel.load(os.path.join(path, "pipeline"))
         stations = spark.read.parquet(os.path.join(path, "stations"))
-        return cls(config, pipeline, stations, manifest["sigma"])
+        return cls(config, pipeline, stations, manifest["sigma"], manifest.get("n_train_windows"))
 
 
 def fit_forecaster(windows: DataFrame, config: ForecastConfig, station_index: DataFrame | None = None) -> Forecaster:
@@ -202,7 +208,8 @@ def fit_forecaster(windows: DataFrame, config: ForecastConfig, station_index: Da
     spread = resid.join(bias.select("item_id", "bias"), "item_id").agg(
         F.sqrt(F.avg((F.col("_r") - F.col("bias")) ** 2)).alias("s")
     ).first()["s"]
-    return Forecaster(config, pipeline, bias.persist(), float(spread or 1.0))
+    n_windows = rows.select("item_id", "forecast_start").distinct().count()
+    return Forecaster(config, pipeline, bias.persist(), float(spread or 1.0), n_windows)
 
 
 def _simulator(coef, sigma, df_t, lags, context, past_len, horizon, samples, seed):

@@ -134,7 +134,7 @@ def cut_windows(spark: SparkSession, tables_dir: str, split: str = "test", h: in
 def export_batches(
     spark: SparkSession, tables_dir: str, batch_size: int = 64, out_dir: str | None = None
 ) -> DataFrame:
-    """Backtest windows grouped into batches of 64 and written one folder per batch."""
+    """Backtest windows grouped into batches of 64 and written as one file per batch."""
     out = out_dir or default_output(spark, "export_batches")
     series = archive(spark, tables_dir, "test")
     origins = W.backtest_origins(series)
@@ -142,7 +142,7 @@ def export_batches(
     windows = W.cut_windows(series, numbered).join(
         numbered.select("item_id", "forecast_start", "batch_id", "slot"), ["item_id", "forecast_start"]
     )
-    path = write_run(spark, windows, out, partition_by=("batch_id",))
+    path = write_run(spark, windows.repartition("batch_id"), out, partition_by=("batch_id",))
     return read_run(spark, path, windows.schema).select("item_id", "forecast_start", "batch_id", "slot")
 
 
@@ -164,5 +164,5 @@ def export_training_windows(
     windows = W.cut_windows(series, numbered, future=h, with_future_values=True).join(
         numbered.select("item_id", "forecast_start", "batch_id"), ["item_id", "forecast_start"]
     )
-    path = write_run(spark, windows, out, partition_by=("batch_id",))
+    path = write_run(spark, windows.repartition("batch_id"), out, partition_by=("batch_id",))
     return read_run(spark, path, windows.schema)

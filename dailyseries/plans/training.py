@@ -1,22 +1,23 @@
 """Training, forecasting and backtest jobs of the forecaster over a saved split dataset.
 
 Settings (target, frequency, horizon, context and lags) come from the
-``model_runs`` table, never from constants in the code. Every job that needs
-a model trains it with ``train_forecaster``, saves it with its manifest and
-station index, and reloads it from the saved folder before forecasting, so
-the forecasts always come from the model as stored.
+``model_runs`` table, never from constants in the code. A model is saved with
+its manifest and the dataset's station index. Every job that needs one loads
+the newest saved model fitted with the same settings on the same train split,
+and trains one only where there is none.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailyseries.operators import evaluate as E
 from dailyseries.operators import forecast as M
-from dailyseries.operators import series as S
 from dailyseries.operators import windows as W
 from dailyseries.plans.archive import archive
 from dailyseries.sources import outputs
@@ -47,6 +48,17 @@ def run_config(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN)
     )
 
 
+def training_mark(series: DataFrame, cfg: M.ForecastConfig) -> str:
+    """A short text that changes with the training series or the settings."""
+    row = series.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*sorted(series.columns))).alias("x")).first()
+    settings = zlib.crc32(json.dumps(cfg.to_dict(), sort_keys=True).encode())
+    return f"series {row['n']} {row['x']} settings {settings}"
+
+
+def models_path(spark: SparkSession, run_id: str) -> str:
+    return outputs.default_output(spark, os.path.join("forecasters", run_id))
+
+
 def train(
     spark: SparkSession,
     tables_dir: str,
@@ -62,14 +74,13 @@ def train(
     series and pass, ``passes`` passes, longer series more often.
     """
     cfg = run_config(spark, tables_dir, run_id)
-    base = out_dir or outputs.default_output(spark, os.path.join("forecasters", run_id))
+    base = out_dir or models_path(spark, run_id)
     series = archive(spark, tables_dir, "train")
-    origins = W.sample_train_origins(series, cfg.prediction_length, per_series, passes, seed).persist()
-    n_windows = origins.count()
+    origins = W.sample_train_origins(series, cfg.prediction_length, per_series, passes, seed)
     windows = W.cut_windows(
         series, origins, past=cfg.past_length, future=cfg.prediction_length, with_future_values=True
     )
-    index = S.dense_index(series.select("item_id"), "item_id").persist()
+    index = series.select("item_id", F.get("feat_static_cat", F.lit(0)).alias("station_index")).persist()
     model = M.fit_forecaster(windows, cfg, station_index=index)
     cardinality = index.count()
     manifest = {
@@ -80,13 +91,15 @@ def train(
         "context_length": cfg.context_length,
         "lags_sequence": list(cfg.lags_sequence),
         "cardinality": int(cardinality),
-        "n_train_windows": int(n_windows),
+        "n_train_windows": model.n_windows,
         "seed": int(seed),
     }
     run = outputs.new_run_id()
     path = outputs.run_path(base, run)
     model.save(spark, path, extra=manifest)
-    outputs.commit_run(spark, base, run, {"run_id": run_id})
+    # only a model with the usual sampling may stand in for a new one
+    usual = (per_series, passes, seed) == (1.0, TRAIN_PASSES, 0)
+    outputs.commit_run(spark, base, run, {"trained_on": training_mark(series, cfg) if usual else ""})
     return path, manifest
 
 
@@ -101,8 +114,11 @@ def train_forecaster(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT
 
 
 def trained_model(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN) -> M.Forecaster:
-    """Train, save and reload the forecaster of a run."""
-    path, _ = train(spark, tables_dir, run_id)
+    """The saved forecaster of a run for this train split, trained first where there is none."""
+    base = models_path(spark, run_id)
+    mark = training_mark(archive(spark, tables_dir, "train"), run_config(spark, tables_dir, run_id))
+    saved = outputs.latest_run(spark, base, trained_on=mark)
+    path = outputs.run_path(base, saved) if saved else train(spark, tables_dir, run_id)[0]
     return M.Forecaster.load(spark, path)
 
 

@@ -59,13 +59,18 @@ def path_exists(spark: SparkSession, pattern: str) -> bool:
     return True
 
 
-def latest_run(spark: SparkSession, base: str) -> str | None:
-    """The newest committed run of a job output, or None when there is none."""
+def latest_run(spark: SparkSession, base: str, **recorded: str) -> str | None:
+    """The newest committed run of a job output, or None when there is none.
+
+    With ``recorded`` only runs count whose commit record has these values.
+    """
     if not path_exists(spark, os.path.join(base, "commits", "*")):
         return None
     commits = spark.read.json(os.path.join(base, "commits", "*"))
-    if "run_id" not in commits.columns:
+    if not {"run_id", *recorded} <= set(commits.columns):
         return None
+    for name, value in recorded.items():
+        commits = commits.where(F.col(name) == value)
     row = commits.agg(F.max("run_id").alias("r")).first()
     return None if row is None else row["r"]
 
