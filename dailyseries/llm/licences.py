@@ -1,8 +1,10 @@
-"""Licences of files: sparse TF-IDF cosine of notices to templates, then inheritance along directories.
+"""Licences of files: sparse TF-IDF cosine to licence texts and notices, then inheritance along directories.
 
-Notices are the sentences of a file that speak of licensing. Each different notice is compared once with
-the template texts, as vectors of words weighted by how few notices hold them. A file without a licence of
-its own takes that of the licence file in its nearest ancestor directory. Only DataFrame functions are used.
+Two things of a file that speaks of licensing are compared, each different one once, as vectors of words
+weighted by how few of its kind hold them: the whole text and the comment at its start with full licence texts
+and file headers, and single sentences with short notices. A full text decides before a sentence, because
+licences quote each other and share sentences. A file without a licence of its own takes that of the licence
+file in its nearest ancestor directory. Only DataFrame functions are used.
 
 Rules for odd input: a null or empty text has no notice; a null path has no directory and inherits
 nothing; equal scores go to the first template by name; repeated rows each keep their row; a directory with
@@ -14,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dailyseries.llm.licence_texts import licence_texts
 from dailyseries.sources.shared import keep
 
 # Usual notices, by SPDX licence identifier.
@@ -37,7 +40,11 @@ TEMPLATES = {
 MARKERS = r"(?i)licen[cs]e|copyright|rights reserved|public domain|permission to use"
 SENTENCE_ENDS = r"\n|(?<=[.!?;])[ \t\r]+"
 LICENCE_FILES = r"(?i)^(licen[cs]e|copying|notice)([._-].*)?$"
+# The comment lines and blocks that a file begins with.
+OPENING = r"^(?:\s*+(?:/\*(?s:.*?)\*/|<!--(?s:.*?)-->|(?:#|//|--|;|%)[^\n]*+))++"
 LEAST_COSINE = 0.5
+# Any two English texts share their most frequent words, so whole texts must be closer.
+LEAST_WHOLE = 0.8
 
 
 def _words(text: Column) -> Column:
@@ -49,13 +56,13 @@ def _directory(path: Column) -> Column:
     return F.regexp_replace(path, r"/?[^/]*$", "")
 
 
-def match_notices(notices: DataFrame, templates: dict[str, str], least: float = LEAST_COSINE) -> DataFrame:
-    """The closest template of each row of ``notice`` (all different), with its cosine."""
+def match_notices(notices: DataFrame, templates: list[tuple[str, str]], least: float = LEAST_COSINE) -> DataFrame:
+    """The closest template of each row of ``id`` and ``notice`` (all different), with its cosine."""
     spark = notices.sparkSession
-    known = spark.createDataFrame(sorted(templates.items()), "licence string, notice string")
+    known = spark.createDataFrame([(n, *t) for n, t in enumerate(sorted(templates))], "template int, licence string, notice string")
     count = lambda df, key: df.select(key, F.explode(_words(F.col("notice"))).alias("word")).groupBy(key, "word").count()
-    named = count(known, "licence")
-    words = count(notices.withColumn("id", F.col("notice")), "id")
+    named = count(known, "template")
+    words = count(notices, "id")
     # Words of templates only decide the dot product; every word of a notice counts for its length.
     uses = words.select("word").unionAll(named.select("word")).groupBy("word").agg(F.count(F.lit(1)).alias("uses"))
     total = notices.count() + len(templates)
@@ -63,49 +70,57 @@ def match_notices(notices: DataFrame, templates: dict[str, str], least: float =
     weigh = lambda df: df.join(rarity, "word").withColumn("weight", F.col("count") * F.col("rarity"))
     words, named = weigh(words), weigh(named)
     lengths = words.groupBy("id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    named_lengths = named.groupBy("licence").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("named_length"))
+    named_lengths = named.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("named_length")).join(known.drop("notice"), "template")
     dots = (
-        words.join(F.broadcast(named.select("word", "licence", F.col("weight").alias("named_weight"))), "word")
-        .groupBy("id", "licence")
+        words.join(F.broadcast(named.select("word", "template", F.col("weight").alias("named_weight"))), "word")
+        .groupBy("id", "template")
         .agg(F.sum(F.col("weight") * F.col("named_weight")).alias("dot"))
     )
     cosine = F.round(F.col("dot") / F.col("length") / F.col("named_length"), 9)
-    scored = dots.join(lengths, "id").join(F.broadcast(named_lengths), "licence").withColumn("cosine", cosine)
+    scored = dots.join(lengths, "id").join(F.broadcast(named_lengths), "template").withColumn("cosine", cosine)
     best = F.min(F.struct((-F.col("cosine")).alias("below"), "licence"))
     return (
         scored.where(F.col("cosine") >= least)
         .groupBy("id")
         .agg(best.alias("best"))
-        .select(F.col("id").alias("notice"), F.col("best.licence").alias("licence"), (-F.col("best.below")).alias("cosine"))
+        .select("id", F.col("best.licence").alias("licence"), (-F.col("best.below")).alias("cosine"))
     )
 
 
-def scan_licences(files: DataFrame, templates: dict[str, str] | None = None) -> DataFrame:
+def scan_licences(files: DataFrame, templates: dict[str, str] | None = None, texts: list[tuple[str, str]] | None = None) -> DataFrame:
     """Other columns of every file with ``licence``, ``cosine``, ``licence_from`` (path) and ``inherited``.
 
-    ``files`` has ``path`` and ``text``. All four results are null for a file without any licence.
+    ``files`` has ``path`` and ``text``. All four results are null for a file without any licence. ``templates``
+    are short notices by licence, ``texts`` pairs of licence and full text or file header.
     """
     templates = TEMPLATES if templates is None else templates
+    texts = licence_texts() if texts is None else texts
     results = ("licence", "cosine", "licence_from", "inherited")
     other = [F.col(f"`{c}`") for c in files.columns if c not in ("text", *results)]
-    notices = F.array_distinct(F.filter(F.split("text", SENTENCE_ENDS), lambda s: s.rlike(MARKERS)))
-    notices = F.when(F.col("text").rlike(MARKERS), notices)
+    part = lambda short: lambda s: F.struct(F.lit(short).alias("short"), F.sha2(s, 256).alias("id"), s.alias("notice"))
+    speaks = lambda s: s.rlike(MARKERS)
+    sentences = F.transform(F.filter(F.split("text", SENTENCE_ENDS), speaks), part(True))
+    wholes = F.transform(F.filter(F.array("text", F.regexp_extract("text", OPENING, 0)), speaks), part(False))
+    notices = F.when(speaks(F.col("text")), F.array_distinct(F.concat(wholes, sentences)))
     staged = keep(
-        files.select(F.struct(*other).alias("row"), F.coalesce("path", F.lit("")).alias("at"), _directory(F.col("path")).alias("directory"), F.coalesce(notices, F.array().cast("array<string>")).alias("notices"))
+        files.select(F.struct(*other).alias("row"), F.coalesce("path", F.lit("")).alias("at"), _directory(F.col("path")).alias("directory"), F.sha2("text", 256).alias("content"), notices.alias("notices"))
     )
-    owned = staged.where(F.size("notices") > 0).select("at", "notices", "directory").distinct()
-    said = owned.select("at", "notices", "directory", F.explode("notices").alias("notice"))
-    matched = keep(match_notices(keep(said.select("notice").distinct()), templates))
+    said = staged.where("notices IS NOT NULL").select("at", "content", "directory", F.explode("notices").alias("part")).select("at", "content", "directory", "part.*")
+    different = keep(said.select("short", "id", "notice").dropDuplicates(["short", "id"]))
+    matched = match_notices(different.where("short"), list(templates.items())).withColumn("short", F.lit(True))
+    whole = match_notices(different.where("NOT short"), texts, LEAST_WHOLE).withColumn("short", F.lit(False))
+    matched = keep(matched.unionByName(whole))
     own = (
-        said.join(matched, "notice")
-        .groupBy("at", "notices", "directory")
-        .agg(F.min(F.struct((-F.col("cosine")).alias("below"), "licence")).alias("own"))
+        said.drop("notice")
+        .join(matched, ["short", "id"])
+        .groupBy("at", "content", "directory")
+        .agg(F.min(F.struct("short", (-F.col("cosine")).alias("below"), "licence")).alias("own"))
     )
     own = keep(own)
 
     # The licence file of each directory, then for each directory with files its nearest ancestor that has one.
     name = F.regexp_extract("at", r"([^/]*)$", 1)
-    heads = own.where(name.rlike(LICENCE_FILES)).groupBy("directory").agg(F.min(F.struct("own.below", "own.licence", "at")).alias("head"))
+    heads = own.where(name.rlike(LICENCE_FILES)).groupBy("directory").agg(F.min(F.struct("own.short", "own.below", "own.licence", "at")).alias("head"))
     parts = F.split("directory", "/")
     ancestors = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
     nearest = (
@@ -117,7 +132,7 @@ def scan_licences(files: DataFrame, templates: dict[str, str] | None = None) ->
         .groupBy("directory")
         .agg(F.max_by("head", "depth").alias("head"))
     )
-    joined = staged.join(own.drop("directory"), ["at", "notices"], "left").join(nearest, "directory", "left")
+    joined = staged.join(own.drop("directory"), ["at", "content"], "left").join(nearest, "directory", "left")
     has_own = F.col("own").isNotNull()
     return joined.select(
         "row.*",

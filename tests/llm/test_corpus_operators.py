@@ -22,6 +22,7 @@ from dailyseries.llm import (
     toxicity,
 )
 from dailyseries.llm import blocks as B
+from dailyseries.llm.licence_texts import licence_texts
 
 WORDS = r"[^\x20\x09-\x0D]+"
 
@@ -236,6 +237,20 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert got == {"a/LICENSE": ("MIT", False), "a/b/c.txt": ("GPL-3.0", True), "a/d/x": ("MIT", True), None: ("Proprietary", False), "z": (None, None), "a/b/COPYING": ("GPL-3.0", False)}
 
 
+def test_licence_texts_are_compared_as_a_whole(spark):
+    full = {k: max((t for n, t in licence_texts() if n == k), key=len) for k, _ in licence_texts()}
+    comment = lambda text: "".join(f"# {line}\n" for line in text.split("\n"))
+    untitled = full["MIT"][full["MIT"].index("Permission is") :]
+    rows = [(f"{k}/LICENSE", f"Copyright (c) 2020 Some Owner. All rights reserved.\n\n{t}", k) for k, t in full.items()]
+    rows += [(f"{k}/deep/er/code.py", "x = 1", k) for k in full]
+    rows += [("untitled/COPYING", untitled, "MIT"), ("code/a.py", comment(untitled) + "import os\n" * 500, "MIT")]
+    rows += [(f"code/{i}.c", f"/*\n{t}\n*/\n" + "int main;\n" * 500, k) for i, (k, t) in enumerate(licence_texts())]
+    prose = "The owner of the house and the copyright of the book went to the end of the street, and the rest of it is for you. "
+    rows += [("prose/a.txt", prose * 30, None)]
+    got = {r["path"]: r["licence"] for r in licences.scan_licences(spark.createDataFrame(rows, "path string, text string, expected string")).collect()}
+    assert got == {path: licence for path, _, licence in rows}
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id < 0")
     items = spark.createDataFrame([], "item_id int, text string")
