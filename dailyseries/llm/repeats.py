@@ -58,6 +58,9 @@ def _pieces(texts: DataFrame, units: Units, length: int, gram: int) -> DataFrame
             row = np.searchsorted(first, at, side="right") - 1
             ids, at = block.batch.column(0).to_numpy()[row], at - first[row]
             order = np.lexsort((at, ids, piece))
+            new = np.ones(len(order), dtype=bool)  # a repeated row says nothing new
+            new[1:] = np.any([np.diff(x[order].view(np.int64)) != 0 for x in (piece, ids, at)], axis=0)
+            order = order[new]
             key, piece, ids, at, count = key[order], piece[order], ids[order], at[order], count[order]
             copy = np.concatenate([[False], piece[1:] == piece[:-1]])[: len(piece)]
             copied = np.concatenate([copy[1:], [False]])[: len(piece)] & ~copy
@@ -153,6 +156,8 @@ def _shared_windows(pieces: DataFrame, index: Index, length: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_keys(batches, INDEX_BYTES, lambda t: t.nbytes):
+            same = np.all([np.diff(table.column(i).to_numpy()) == 0 for i in range(3)], axis=0)
+            table = table.filter(pa.array(np.concatenate([[True], ~same])))  # a repeated row gives its text twice
             order = np.lexsort((table.column(2).to_numpy(), table.column(1).to_numpy()))
             table = table.take(pa.array(order))
             ids, at = table.column(1).to_numpy(), table.column(2).to_numpy()

@@ -91,6 +91,20 @@ def test_repeated_passages_go_everywhere(docs, texts):
     assert {r["id"]: (r["n_words"], sum(s["end"] - s["start"] for s in r["spans"]), r["kept"]) for r in rows} == expected
 
 
+@pytest.mark.parametrize("parts", [1, 2])
+def test_repeated_rows_count_as_one_document(spark, parts):
+    """In one block and in two, for texts alone and for one whose middle also stands in other surroundings."""
+    rng = random.Random(5)
+    make = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    middle = make(8)
+    rows = [(1, make(80)), (2, f"{make(40)} {middle} {make(40)}"), (3, f"{make(40)} {middle} {make(40)}")]
+    once = spark.createDataFrame(rows, "id bigint, text string").coalesce(1)
+    twice = once.unionAll(once) if parts == 2 else once.unionAll(once).coalesce(1)
+    for remove in (substring_removal.remove_repeated_strings, passage_removal.remove_repeated_passages):
+        got = remove(twice).collect()
+        assert len(got) == 6 and all(not r["spans"] for r in got)
+
+
 def test_suffix_array_is_sorted():
     rng = np.random.default_rng(3)
     for _ in range(200):
