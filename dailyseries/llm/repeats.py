@@ -6,7 +6,9 @@
    pieces, the text of the first copy of each is fetched.
 3. An index over those texts (suffix array or suffix trees) finds the windows that they share.
 
-An anchor's different pieces meet in one task; its equal copies do not.
+An anchor's different pieces meet in one task; its equal copies do not. Anchors with very many different
+pieces are found first, and their windows are dealt out by longer anchors, in the end by the whole window, so
+that no group grows with the corpus.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ from dailyseries.sources.shared import keep_table
 CUT_BYTES = 256 << 10
 # Bytes of piece texts that one index holds; more only where one anchor has more.
 INDEX_BYTES = 4 << 20
+# About so many different pieces of one anchor may meet; they are estimated from one piece in SHARE, by hash.
+CONTEXTS = 20_000
+SHARE = 64
 
 # Start and end byte of each unit, and the first unit of each text (and the end of the last).
 Units = Callable[[B.Block], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -43,18 +48,63 @@ def word_units(block: B.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return start, end, np.searchsorted(row, np.arange(block.rows + 1))
 
 
-def _pieces(texts: DataFrame, units: Units, length: int, gram: int) -> DataFrame:
+def _cut(
+    values: np.ndarray, first: np.ndarray, rolling: B.Rolling, length: int, gram: int, crowded: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``anchored``; windows whose anchor is in ``crowded`` (sorted) get a longer one, at last all of the window.
+
+    Equal windows have the same anchor at every length, so they still meet.
+    """
+    key, at, count = anchored(values, first, rolling, length, gram)
+    if gram == length or not len(crowded):
+        return key, at, count
+    wide = crowded[np.minimum(np.searchsorted(crowded, key), len(crowded) - 1)] == key
+    if not wide.any():
+        return key, at, count
+    size = count[wide] + length - 1
+    inner = np.concatenate([[0], np.cumsum(size)])
+    shift = at[wide] - inner[:-1]
+    longer = length if 2 * gram > length else (gram + length + 1) // 2
+    found = _cut(values[np.arange(inner[-1]) + np.repeat(shift, size)], inner, rolling, length, longer, crowded)
+    moved = found[1] + shift[np.searchsorted(inner, found[1], side="right") - 1]
+    return tuple(np.concatenate([x[~wide], y]) for x, y in zip((key, at, count), (found[0], moved, found[2])))
+
+
+def _cut_blocks(batches: Iterator[pa.RecordBatch], units: Units, length: int, gram: int, crowded: np.ndarray) -> Iterator[tuple]:
+    """Blocks with the first unit of each text, and anchor, content hash, first window and windows of each piece."""
+    rolling, table = B.Rolling(), B.byte_values()
+    for block in B.blocks(batches, "text", CUT_BYTES):
+        start, end, first = units(block)
+        values = table[block.data]
+        if units is not byte_units:
+            values = rolling.ranges(rolling.sums(values), start, end)
+        key, at, count = _cut(values, first, rolling, length, gram, crowded)
+        yield block, first, key, rolling.ranges(rolling.sums(values), at, at + count + length - 1), at, count
+
+
+def _crowded(texts: DataFrame, units: Units, length: int, gram: int) -> np.ndarray:
+    """Anchors with more than about ``CONTEXTS`` different pieces, and the longer anchors for which that still holds."""
+    crowded = np.zeros(0, dtype=np.uint64)
+    while True:
+
+        def run(batches: Iterator[pa.RecordBatch], known: np.ndarray = crowded) -> Iterator[pa.RecordBatch]:
+            for _, _, key, piece, _, _ in _cut_blocks(batches, units, length, gram, known):
+                some = piece % np.uint64(SHARE) == 0
+                yield pa.RecordBatch.from_arrays([pa.array(x[some].view(np.int64)) for x in (key, piece)], ["key", "piece"])
+
+        sample = texts.select("text").mapInArrow(run, "key bigint, piece bigint").distinct()
+        found = sample.groupBy("key").count().where(F.col("count") * SHARE > CONTEXTS).toArrow()
+        more = np.union1d(crowded, found.column("key").to_numpy().view(np.uint64))
+        if len(more) == len(crowded):
+            return crowded
+        crowded = more
+
+
+def _pieces(texts: DataFrame, units: Units, length: int, gram: int, crowded: np.ndarray) -> DataFrame:
     """Pieces with the hash of anchor and content; later copies within a block are marked ``known``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rolling, table = B.Rolling(), B.byte_values()
-        for block in B.blocks(batches, "text", CUT_BYTES):
-            start, end, first = units(block)
-            values = table[block.data]
-            if units is not byte_units:
-                values = rolling.ranges(rolling.sums(values), start, end)
-            key, at, count = anchored(values, first, rolling, length, gram)
-            piece = rolling.ranges(rolling.sums(values), at, at + count + length - 1)
+        for block, first, key, piece, at, count in _cut_blocks(batches, units, length, gram, crowded):
             row = np.searchsorted(first, at, side="right") - 1
             ids, at = block.batch.column(0).to_numpy()[row], at - first[row]
             order = np.lexsort((at, ids, piece))
@@ -181,7 +231,8 @@ def repeated_spans(docs: DataFrame, units: Units, index: Index, length: int, gra
     ``runs`` is null where nothing repeats. Rows without an id are not compared.
     """
     texts = docs.select("id", "text")
-    settled = keep_table(_settle(_pieces(texts.where("id IS NOT NULL AND text IS NOT NULL"), units, length, gram), keep_first))
+    compared = texts.where("id IS NOT NULL AND text IS NOT NULL")
+    settled = keep_table(_settle(_pieces(compared, units, length, gram, _crowded(compared, units, length, gram)), keep_first))
     compared = _shared_windows(_fetch(texts, settled.where("key IS NOT NULL"), units, length), index, length)
     runs = settled.where("key IS NULL").select("id", "at", "count").unionAll(compared)
     return texts.join(runs.groupBy("id").agg(F.collect_list(F.struct("at", "count")).alias("runs")), "id", "left")

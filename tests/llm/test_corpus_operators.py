@@ -17,6 +17,7 @@ from dailyseries.llm import (
     near_duplicates,
     passage_removal,
     quality,
+    repeats,
     sharding,
     substring_removal,
     toxicity,
@@ -105,6 +106,29 @@ def test_repeated_rows_count_as_one_document(spark, parts):
         assert len(got) == 6 and all(not r["spans"] for r in got)
 
 
+def test_common_phrase_in_many_surroundings_makes_no_large_group(spark, monkeypatch):
+    rng = random.Random(6)
+    make = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    phrase = make(8)
+    texts = [f"{make(45)} {phrase} {make(45)}" for _ in range(300)]
+    texts += [f"new {t[100:-100]} end" for t in texts[:20]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string").repartition(3)
+    removals = (substring_removal.remove_repeated_strings, passage_removal.remove_repeated_passages)
+    whole = [remove(docs).orderBy("id").collect() for remove in removals]
+    assert [sum(bool(r["spans"]) for r in rows) for rows in whole] == [20, 40]
+    groups, settle = [], repeats._settle
+
+    def watched(pieces, keep_first):
+        groups.append(pieces.groupBy("key").agg(F.countDistinct("piece").alias("n")).agg(F.max("n")).first()[0])
+        return settle(pieces, keep_first)
+
+    monkeypatch.setattr(repeats, "_settle", watched)
+    monkeypatch.setattr(repeats, "CONTEXTS", 50)
+    monkeypatch.setattr(repeats, "SHARE", 1)
+    assert [remove(docs).orderBy("id").collect() for remove in removals] == whole
+    assert len(groups) == 2 and max(groups) <= 50
+
+
 def test_suffix_array_is_sorted():
     rng = np.random.default_rng(3)
     for _ in range(200):
