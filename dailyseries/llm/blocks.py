@@ -109,6 +109,16 @@ class Block:
         return np.searchsorted(self.at, position, side="right") - 1
 
 
+def spelled(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes of each range as an Arrow array; the ranges are in order and don't overlap."""
+    inside = np.zeros(len(data) + 1, dtype=np.int8)
+    inside[start] += 1
+    inside[end] -= 1  # where one range ends and the next begins, both cancel out
+    letters = data[np.cumsum(inside[:-1], dtype=np.int8).astype(bool)]
+    ends = np.concatenate([[0], np.cumsum(end - start)]).astype(np.int64)
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(ends), pa.py_buffer(letters)])
+
+
 def blocks(batches: Iterable[pa.RecordBatch], text: str = "text", limit: int = BLOCK_BYTES) -> Iterator[Block]:
     """Cut batches so that each block holds about ``limit`` bytes of text, or one longer text."""
     for batch in batches:
