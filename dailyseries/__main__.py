@@ -23,6 +23,7 @@ MODULES = (
     "dailyseries.plans.archive",
     "dailyseries.plans.backtest",
     "dailyseries.plans.training",
+    "dailyseries.plans.selection",
     "dailyseries.streaming.intake",
 )
 

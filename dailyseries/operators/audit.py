@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dailyseries.operators.series import SPLITS
+
 
 def missing_count(target: str = "target"):
     """Number of null or NaN elements of an array column."""
@@ -44,6 +46,38 @@ def nan_summary(series: DataFrame) -> DataFrame:
     )
 
 
+def split_problems(records: DataFrame, h: int = 30) -> DataFrame:
+    """Series whose splits are missing or don't nest, one row per item, split and problem.
+
+    In a sound series the train split holds all but the last ``2h`` values of the test split, the validation split all
+    but the last ``h``, and start and static features agree. Null and NaN are the same missing value.
+    """
+    missing_as_null = lambda a: F.transform(a, lambda x: F.when(~F.isnan(x), x))
+    record = F.struct(
+        "start",
+        missing_as_null(F.col("target")).alias("target"),
+        "feat_static_cat",
+        missing_as_null(F.col("feat_static_real")).alias("feat_static_real"),
+    )
+    # an item has at most one record per split, so a group holds three at most
+    items = records.groupBy("item_id").agg(*[F.max_by(F.when(F.col("split") == s, record), F.when(F.col("split") == s, 1)).alias(s) for s in SPLITS])
+    found = [F.when(F.col(s).isNull(), F.struct(F.lit(s).alias("split"), F.lit("missing").alias("problem"))) for s in SPLITS]
+    for s, held_out in (("train", 2 * h), ("validation", h)):
+        here, test = F.col(s), F.col("test")
+        shared = F.least(F.size(here["target"]), F.size(test["target"]))
+        sound = {
+            "start": here["start"].eqNullSafe(test["start"]),
+            "length": F.size(here["target"]) == F.size(test["target"]) - held_out,
+            "values": F.slice(here["target"], 1, shared).eqNullSafe(F.slice(test["target"], 1, shared)),
+            "station_index": here["feat_static_cat"].eqNullSafe(test["feat_static_cat"]),
+            "attributes": here["feat_static_real"].eqNullSafe(test["feat_static_real"]),
+        }
+        present = here.isNotNull() & test.isNotNull()
+        found += [F.when(present & ~ok, F.struct(F.lit(s).alias("split"), F.lit(p).alias("problem"))) for p, ok in sound.items()]
+    problems = F.explode(F.filter(F.array(*found), lambda p: p.isNotNull()))
+    return items.select("item_id", problems.alias("p")).select("item_id", "p.split", "p.problem")
+
+
 def split_timeline(series: DataFrame) -> DataFrame:
     """Start, end and length of every split of every series, and the first day it adds.
 

@@ -28,10 +28,11 @@ def _median_of_sorted(a: Column, k: Column) -> Column:
     return F.when(k == 0, F.lit(None)).when(F.pmod(k, F.lit(2)) == 1, lower).otherwise((lower + upper) / 2.0)
 
 
-def sample_stats(draws: DataFrame, keys=STEP_KEY) -> DataFrame:
+def sample_stats(draws: DataFrame, keys=STEP_KEY, with_values: bool = False) -> DataFrame:
     """Per run, item and step: count, median, mean and population deviation of the sample values.
 
-    Rows repeated for the same sample count once; NaN values are missing.
+    Rows repeated for the same sample count once; NaN values are missing. ``with_values`` adds the
+    sorted values themselves as ``samples``.
     """
     sets = draws.groupBy(*keys).agg(
         F.collect_set(F.struct("sample_id", nan_to_null("value").alias("v"))).alias("_s"),
@@ -50,6 +51,7 @@ def sample_stats(draws: DataFrame, keys=STEP_KEY) -> DataFrame:
         _median_of_sorted(F.col("_v"), k).alias("median"),
         "mean",
         F.when(k > 0, F.sqrt(var)).alias("std"),
+        *([F.col("_v").alias("samples")] if with_values else []),
     )
 
 
@@ -100,8 +102,11 @@ def test_records(series: DataFrame, split: str = "test") -> DataFrame:
     )
 
 
-def align_forecast(medians: DataFrame, tests: DataFrame, h: int = 30) -> DataFrame:
-    """Pair each point forecast with the actual value of its day among the last ``h`` days."""
+def align_forecast(medians: DataFrame, tests: DataFrame, h: int = 30, keep=()) -> DataFrame:
+    """Pair each point forecast with the actual value of its day among the last ``h`` days.
+
+    ``keep`` names further columns of ``medians`` to carry along.
+    """
     tail = series_tail(tests, h)
     joined = medians.join(tail, "item_id")
     pos = F.datediff("date", "start")
@@ -114,6 +119,7 @@ def align_forecast(medians: DataFrame, tests: DataFrame, h: int = 30) -> DataFra
         "date",
         F.col("median").alias("forecast"),
         nan_to_null(actual.cast("double")).alias("actual"),
+        *keep,
     )
 
 
@@ -203,6 +209,66 @@ def backtest_summary(scores: DataFrame) -> DataFrame:
     )
 
 
+def ranked_probability_score(samples: Column, actual: Column) -> Column:
+    """Continuous ranked probability score of sorted sample values: 0 is best, in the unit of the values.
+
+    It is the mean distance to the actual value less half the mean distance between two samples. In sorted order the
+    value at place ``i`` of ``k`` enters the sum of all distances ``2i - k - 1`` times, so no pairs are formed.
+    """
+    k = F.size(samples)
+    to_actual = F.aggregate(samples, F.lit(0.0), lambda total, x: total + F.abs(x - actual))
+    weighted = F.transform(samples, lambda x, i: x * (2 * i - k + 1))
+    between = F.aggregate(weighted, F.lit(0.0), lambda total, x: total + x)
+    return to_actual / k - between / (k * k)
+
+
+def accuracy_by_step(draws: DataFrame, tests: DataFrame, h: int = 30) -> DataFrame:
+    """Per run and step: scored items, error, bias, coverage of the band and probabilistic score."""
+    stats = sample_stats(draws, with_values=True)
+    aligned = _paired(align_forecast(stats, tests, h, keep=("mean", "std", "samples")))
+    error = F.col("forecast") - F.col("actual")
+    inside = F.col("actual").between(F.col("mean") - F.col("std"), F.col("mean") + F.col("std"))
+    return aligned.groupBy("run_id", "step").agg(
+        F.count(F.lit(1)).alias("n_items"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.avg(error).alias("bias"),
+        F.avg(inside.cast("double")).alias("coverage"),
+        F.avg(ranked_probability_score(F.col("samples"), F.col("actual"))).alias("crps"),
+    )
+
+
+def last_observed(tests: DataFrame, h: int = 30) -> DataFrame:
+    """Per item the last value before the held-out days, null if there is none."""
+    earlier = F.slice("target", 1, F.greatest(F.size("target") - h, F.lit(0)))
+    known = F.filter(earlier, lambda x: x.isNotNull() & ~F.isnan(x))
+    return tests.select("item_id", F.try_element_at(known, F.lit(-1)).cast("double").alias("last_value"))
+
+
+def against_persistence(aligned: DataFrame, tests: DataFrame, h: int = 30) -> DataFrame:
+    """Per run: mean scores of its forecasts and of the last observed value repeated, on the same steps.
+
+    ``win_share`` is the share of the scored series where the run's MASE is the smaller one.
+    """
+    both = F.col("forecast").isNotNull() & F.col("actual").isNotNull()
+    steps = aligned.join(last_observed(tests, h), "item_id", "left")
+    means = {}
+    for prefix, forecast in (("", F.col("forecast")), ("persistence_", F.col("last_value"))):
+        means[f"{prefix}mae"] = F.abs(forecast - F.col("actual"))
+        means[f"{prefix}smape"] = smape_term(forecast, F.col("actual"))
+    per_item = steps.groupBy("run_id", "item_id").agg(*[F.avg(F.when(both, c)).alias(name) for name, c in means.items()])
+    naive = F.greatest("naive", F.lit(EPS))
+    scored = per_item.join(naive_error(tests, h), "item_id", "left").withColumn("counts", F.col("naive").isNotNull() & F.col("mae").isNotNull())
+    mean = lambda c: F.avg(F.when(F.col("counts"), c))
+    return scored.groupBy("run_id").agg(
+        F.count_if("counts").alias("n_items"),
+        mean(F.col("mae") / naive).alias("mean_mase"),
+        mean(F.col("smape")).alias("mean_smape"),
+        mean(F.col("persistence_mae") / naive).alias("persistence_mase"),
+        mean(F.col("persistence_smape")).alias("persistence_smape"),
+        mean((F.col("mae") / naive < F.col("persistence_mae") / naive).cast("double")).alias("win_share"),
+    )
+
+
 def forecast_report(
     aligned_keys: DataFrame, stats: DataFrame, tests: DataFrame, h: int = 30, k: float = 1.0
 ) -> DataFrame:

@@ -2,18 +2,17 @@
 
 The model predicts the next day's value divided by the window's context scale
 (the mean absolute observed value of the ``context`` days before the origin)
-from the scaled lagged values, the four time features and the station's
-coordinates, with a linear regression solved by MLlib's distributed normal
-equations. Station identity enters as each station's mean residual, and the
-residual spread gives the scale of Student-t noise. Rows whose target is
-missing carry no weight, and windows whose context holds no observed value are
-left out.
+from the scaled lagged values, the time features, any dynamic covariates and the
+station's coordinates, with a linear regression (see ``regression``). Station identity
+enters as each station's mean residual, and the residual spread gives the scale of
+Student-t noise. Steps whose target is missing carry no weight, and windows whose
+context holds no observed value are left out.
 
 Training rows come from windows (one per sampled origin and horizon step),
 with every lag read from the window's own arrays, so nothing outside a window
 is touched. Sample paths are drawn window by window in ``mapInPandas``: each
-step's draw becomes the next steps' lag, and each series has its own random
-generator seeded from the seed and its id, so results do not depend on
+step's draw becomes the next steps' lag, and each window has its own random
+generator seeded from the seed, its series and its first day, so results do not depend on
 partitioning.
 """
 
@@ -26,21 +25,17 @@ import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailyseries.operators.features import DAILY_LAGS, SCALE_FLOOR
+from dailyseries.operators.regression import COORD_SCALE, Sums, collect_sums, coordinates
 from dailyseries.operators.windows import CONTEXT, HORIZON, past_length
-
-# Coordinates enter the model divided by these, to keep the normal equations well scaled.
-COORD_SCALE = (90.0, 180.0, 1000.0)
+from dailyseries.sources.shared import keep_table
 
 
 class ForecastConfig:
-    """Settings of a forecaster: target, frequency, horizon, context, lags and noise."""
+    """Settings of a forecaster: target, frequency, horizon, context, lags, noise and names of dynamic covariates."""
 
     def __init__(
         self,
@@ -51,6 +46,7 @@ class ForecastConfig:
         lags_sequence=DAILY_LAGS,
         degrees_of_freedom: float = 5.0,
         reg_param: float = 1e-4,
+        covariates=(),
     ):
         self.target_column = target_column
         self.freq = freq
@@ -59,15 +55,12 @@ class ForecastConfig:
         self.lags_sequence = tuple(int(x) for x in lags_sequence)
         self.degrees_of_freedom = float(degrees_of_freedom)
         self.reg_param = float(reg_param)
+        self.covariates = tuple(covariates)
 
     @property
     def past_length(self) -> int:
         return past_length(self.context_length, self.lags_sequence)
 
-    @property
-    def n_features(self) -> int:
-        return len(self.lags_sequence) + 4 + len(COORD_SCALE)
-
     def to_dict(self) -> dict:
         return {
             "target_column": self.target_column,
@@ -77,6 +70,7 @@ class ForecastConfig:
             "lags_sequence": list(self.lags_sequence),
             "degrees_of_freedom": self.degrees_of_freedom,
             "reg_param": self.reg_param,
+            "covariates": list(self.covariates),
         }
 
     @classmethod
@@ -94,14 +88,6 @@ def context_scale(past_values: Column, past_mask: Column, context: int) -> Colum
     return F.greatest(total / F.greatest(weight, F.lit(1.0)), F.lit(SCALE_FLOOR))
 
 
-def _coords(static_real: Column) -> list[Column]:
-    out = []
-    for i, div in enumerate(COORD_SCALE):
-        x = F.element_at(static_real, i + 1).cast("double")
-        out.append(F.when(x.isNull() | F.isnan(x), F.lit(0.0)).otherwise(x / div))
-    return out
-
-
 def step_rows(windows: DataFrame, config: ForecastConfig) -> DataFrame:
     """One row per window and horizon step with the model's features, target and weight.
 
@@ -114,7 +100,7 @@ def step_rows(windows: DataFrame, config: ForecastConfig) -> DataFrame:
     staged = windows.withColumn(
         "_scale", context_scale(F.col("past_values"), F.col("past_observed_mask"), config.context_length)
     ).withColumn("_full", F.concat("past_values", "future_values"))
-    coords = _coords(F.col("static_real_features"))
+    coords = coordinates(F.col("static_real_features"))
 
     def step(s):
         lag_vals = F.transform(lags, lambda k: F.element_at("_full", past + s - k + 1).cast("double") / F.col("_scale"))
@@ -122,7 +108,7 @@ def step_rows(windows: DataFrame, config: ForecastConfig) -> DataFrame:
         feats = F.concat(
             lag_vals,
             F.transform(tf, lambda x: x.cast("double")),
-            F.array(*coords),
+            coords,
         )
         return F.struct(
             s.alias("step"),
@@ -140,7 +126,7 @@ def step_rows(windows: DataFrame, config: ForecastConfig) -> DataFrame:
             "forecast_start",
             F.col("r.step").alias("step"),
             F.col("_scale").alias("scale"),
-            array_to_vector(F.col("r.x")).alias("features"),
+            F.col("r.x").alias("features"),
             F.col("r.y").alias("y"),
             F.col("r.w").alias("w"),
         )
@@ -148,30 +134,26 @@ def step_rows(windows: DataFrame, config: ForecastConfig) -> DataFrame:
 
 
 class Forecaster:
-    """A fitted forecaster: regression pipeline, per-station bias, noise scale and settings.
+    """A fitted forecaster: coefficients, per-station bias, noise scale and settings.
 
+    ``coefficients`` holds the intercept and one number per lag, time feature, covariate and coordinate;
     ``n_windows`` is the number of windows it was fitted on, if known.
     """
 
     def __init__(
-        self, config: ForecastConfig, pipeline: PipelineModel, station_bias: DataFrame, sigma: float, n_windows: int | None = None
+        self, config: ForecastConfig, coefficients: np.ndarray, station_bias: DataFrame, sigma: float, n_windows: int | None = None
     ):
         self.config = config
-        self.pipeline = pipeline
+        self.coefficients = np.asarray(coefficients, dtype=np.float64)
         self.station_bias = station_bias
         self.sigma = float(sigma)
         self.n_windows = n_windows
 
-    @property
-    def coefficients(self) -> np.ndarray:
-        lr = self.pipeline.stages[-1]
-        return np.concatenate([[lr.intercept], lr.coefficients.toArray()])
-
     def save(self, spark: SparkSession, path: str, extra: dict | None = None) -> None:
-        """Save pipeline, station table and manifest together under ``path``."""
-        self.pipeline.write().save(os.path.join(path, "pipeline"))
+        """Save station table and manifest (settings and coefficients) together under ``path``."""
         self.station_bias.write.mode("errorifexists").parquet(os.path.join(path, "stations"))
-        manifest = dict(self.config.to_dict(), sigma=self.sigma, **(extra or {}))
+        fitted = {"sigma": self.sigma, "coefficients": self.coefficients.tolist(), "n_train_windows": self.n_windows}
+        manifest = {**self.config.to_dict(), **fitted, **(extra or {})}
         spark.createDataFrame([(json.dumps(manifest),)], "manifest string").coalesce(1).write.mode(
             "errorifexists"
         ).text(os.path.join(path, "manifest"))
@@ -180,36 +162,23 @@ class Forecaster:
     def load(cls, spark: SparkSession, path: str) -> "Forecaster":
         manifest = json.loads(spark.read.text(os.path.join(path, "manifest")).first()[0])
         config = ForecastConfig.from_dict(manifest)
-        pipeline = PipelineModel.load(os.path.join(path, "pipeline"))
         stations = spark.read.parquet(os.path.join(path, "stations"))
-        return cls(config, pipeline, stations, manifest["sigma"], manifest.get("n_train_windows"))
+        return cls(config, manifest["coefficients"], stations, manifest["sigma"], manifest["n_train_windows"])
 
 
-def fit_forecaster(windows: DataFrame, config: ForecastConfig, station_index: DataFrame | None = None) -> Forecaster:
-    """Fit the regression on the window steps with observed targets, then bias and noise scale."""
-    rows = step_rows(windows, config).where(F.col("w") > 0).persist()
-    lr = LinearRegression(
-        featuresCol="features",
-        labelCol="y",
-        weightCol="w",
-        solver="normal",
-        regParam=config.reg_param,
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-    )
-    pipeline = Pipeline(stages=[lr]).fit(rows)
-    resid = pipeline.transform(rows).withColumn("_r", F.col("y") - F.col("prediction"))
-    bias = resid.groupBy("item_id").agg(F.avg("_r").alias("bias"))
+def solve_forecaster(sums: Sums, config: ForecastConfig, station_index: DataFrame | None = None) -> Forecaster:
+    """The forecaster of one setting, from sums that hold at least its lags."""
+    coefficients, bias, sigma = sums.solve(config.lags_sequence, config.reg_param)
     if station_index is not None:
         bias = station_index.join(bias, "item_id", "left").select(
             "item_id", "station_index", F.coalesce("bias", F.lit(0.0)).alias("bias")
         )
-    spread = resid.join(bias.select("item_id", "bias"), "item_id").agg(
-        F.sqrt(F.avg((F.col("_r") - F.col("bias")) ** 2)).alias("s")
-    ).first()["s"]
-    n_windows = rows.select("item_id", "forecast_start").distinct().count()
-    return Forecaster(config, pipeline, bias.persist(), float(spread or 1.0), n_windows)
+    return Forecaster(config, coefficients, keep_table(bias), sigma, sums.n_windows)
+
+
+def fit_forecaster(windows: DataFrame, config: ForecastConfig, station_index: DataFrame | None = None) -> Forecaster:
+    """Fit the regression on the window steps with observed targets, then bias and noise scale."""
+    return solve_forecaster(collect_sums(windows, config.lags_sequence, config.context_length), config, station_index)
 
 
 def _simulator(coef, sigma, df_t, lags, context, past_len, horizon, samples, seed):
@@ -219,20 +188,21 @@ def _simulator(coef, sigma, df_t, lags, context, past_len, horizon, samples, see
     n_lag = len(lags)
     t_scale = sigma * math.sqrt((df_t - 2.0) / df_t) if df_t > 2 else sigma
 
+    n_time = len(w) - n_lag - len(COORD_SCALE)
     max_lag = int(lags.max())
 
-    def simulate(item, past, mask, tf, coords, bias):
+    def simulate(item, origin, past, mask, tf, coords, bias):
         past = np.asarray(past, dtype=float)
         mask = np.asarray(mask, dtype=float)
         ctx, cm = past[-context:], mask[-context:]
         scale = max(float(np.sum(np.abs(ctx) * cm) / max(1.0, float(cm.sum()))), SCALE_FLOOR)
         n_paths = samples if samples > 0 else 1
-        rng = np.random.default_rng([int(seed), zlib.crc32(str(item).encode("utf-8"))])
+        rng = np.random.default_rng([int(seed), zlib.crc32(f"{item} {origin}".encode("utf-8"))])
         # One row per path: the last ``max_lag`` past values, then the steps drawn so far.
         buf = np.empty((n_paths, max_lag + horizon))
         buf[:, :max_lag] = past[past_len - max_lag:]
-        fixed = intercept + float(np.dot(w[n_lag + 4:], coords)) + bias
-        tf_part = np.asarray(tf, dtype=float) @ w[n_lag:n_lag + 4]
+        fixed = intercept + float(np.dot(w[n_lag + n_time:], coords)) + bias
+        tf_part = np.asarray(tf, dtype=float) @ w[n_lag:n_lag + n_time]
         w_lag = w[:n_lag] / scale
         for s in range(horizon):
             mu = fixed + buf[:, max_lag + s - lags] @ w_lag + tf_part[s]
@@ -268,14 +238,14 @@ def sample_paths(
         samples,
         seed,
     )
-    coords = _coords(F.col("static_real_features"))
+    coords = coordinates(F.col("static_real_features"))
     staged = windows.join(model.station_bias.select("item_id", "bias"), "item_id", "left").select(
         "item_id",
         "forecast_start",
         F.col("past_values"),
         F.col("past_observed_mask"),
         F.col("future_time_features"),
-        F.array(*coords).alias("coords"),
+        coords.alias("coords"),
         F.coalesce("bias", F.lit(0.0)).alias("bias"),
     )
     horizon = cfg.prediction_length
@@ -287,7 +257,7 @@ def sample_paths(
             blocks = []
             for r in pdf.itertuples(index=False):
                 tf = np.asarray([np.asarray(v, dtype=float) for v in r.future_time_features])
-                blocks.append(one(r.item_id, r.past_values, r.past_observed_mask, tf, np.asarray(r.coords, dtype=float), r.bias))
+                blocks.append(one(r.item_id, r.forecast_start, r.past_values, r.past_observed_mask, tf, np.asarray(r.coords, dtype=float), r.bias))
             n_paths = blocks[0].shape[0]
             per_window = n_paths * horizon
             yield pd.DataFrame(
@@ -321,10 +291,11 @@ def forecast_loss(model: Forecaster, windows: DataFrame, by=()) -> DataFrame:
     t_scale = model.sigma * math.sqrt((nu - 2.0) / nu) if nu > 2 else model.sigma
     const = math.lgamma((nu + 1) / 2) - math.lgamma(nu / 2) - 0.5 * math.log(nu * math.pi) - math.log(t_scale)
     rows = step_rows(windows, cfg).where(F.col("w") > 0)
-    pred = model.pipeline.transform(rows).join(
-        model.station_bias.select("item_id", "bias"), "item_id", "left"
-    )
-    z = (F.col("y") - F.col("prediction") - F.coalesce("bias", F.lit(0.0))) / t_scale
+    pred = rows.join(model.station_bias.select("item_id", "bias"), "item_id", "left")
+    weights = F.array(*[F.lit(float(c)) for c in model.coefficients[1:]])
+    products = F.zip_with("features", weights, lambda x, c: x * c)
+    prediction = F.aggregate(products, F.lit(float(model.coefficients[0])), lambda total, x: total + x)
+    z = (F.col("y") - prediction - F.coalesce("bias", F.lit(0.0))) / t_scale
     nll = -(F.lit(const) - (nu + 1) / 2 * F.log1p(z * z / nu)) + F.log(F.col("scale"))
     scored = pred.withColumn("_nll", nll)
     keys = list(by)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dailyseries.functions.parsing import nan_to_null
 from dailyseries.operators.observations import MEASURES, SOURCE_ORDER, STATION_ATTRS
 
 
@@ -67,6 +68,29 @@ def attach_station_attrs(
     ).drop("_attrs")
 
 
+def station_moves(
+    days: DataFrame, attrs=("latitude", "longitude", "elevation"), key: str = "station", time: str = "date"
+) -> DataFrame:
+    """Days on which a known attribute differs from its last known value, with the values before and after.
+
+    ``days`` holds one row per station and day; null or NaN is unknown. Each station year is searched alone and
+    starts from the values known at the end of earlier years, so a long record is not one task.
+    """
+    known = days.select(key, time, F.year(time).alias("_year"), *[nan_to_null(F.col(a).cast("double")).alias(a) for a in attrs])
+    at_end = known.groupBy(key, "_year").agg(*[F.max_by(a, F.when(F.col(a).isNotNull(), F.col(time))).alias(f"_end_{a}") for a in attrs])
+    before_year = Window.partitionBy(key).orderBy("_year").rowsBetween(Window.unboundedPreceding, -1)
+    carried = at_end.select(key, "_year", *[F.last(f"_end_{a}", ignorenulls=True).over(before_year).alias(f"_carried_{a}") for a in attrs])
+    before = Window.partitionBy(key, "_year").orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
+    staged = known.withColumns({f"_last_{a}": F.last(a, ignorenulls=True).over(before) for a in attrs}).join(carried, [key, "_year"])
+    old = {a: F.coalesce(f"_last_{a}", f"_carried_{a}") for a in attrs}
+    moved = F.lit(False)
+    for a in attrs:
+        moved = moved | F.coalesce(F.col(a) != old[a], F.lit(False))
+    return staged.where(moved).select(
+        key, time, *[old[a].alias(f"old_{a}") for a in attrs], *[F.coalesce(F.col(a), old[a]).alias(a) for a in attrs]
+    )
+
+
 def resample_daily(
     df: DataFrame,
     measures=MEASURES,

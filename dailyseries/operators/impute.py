@@ -237,6 +237,21 @@ def replace_iqr_outliers(
     return staged.withColumns(out).drop(*helpers)
 
 
+def mark_outliers(df: DataFrame, cols=TEMPERATURES, k: float = 1.5, key: str = "station") -> DataFrame:
+    """Add ``<col>_outlier``: whether a filled value lies outside the station's fences.
+
+    The fences are those of ``replace_iqr_outliers``; a value within 1e-9 of a fence is on it.
+    """
+    whole = Window.partitionBy(key)
+    staged = df.withColumns({f"_q_{c}": F.percentile(F.col(c), F.array(F.lit(0.25), F.lit(0.75))).over(whole) for c in cols})
+    flags = {}
+    for c in cols:
+        q1, q3 = F.col(f"_q_{c}")[0], F.col(f"_q_{c}")[1]
+        beyond = F.greatest(q1 - k * (q3 - q1) - F.col(c), F.col(c) - q3 - k * (q3 - q1))
+        flags[f"{c}_outlier"] = F.coalesce(beyond > 1e-9, F.lit(False))
+    return staged.withColumns(flags).drop(*[f"_q_{c}" for c in cols])
+
+
 def clamp_non_negative(df: DataFrame, col: str = "prcp") -> DataFrame:
     """Floor a column at 0; null stays null."""
     return df.withColumn(col, F.when(F.col(col) < 0, F.lit(0.0)).otherwise(F.col(col)))

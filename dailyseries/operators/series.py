@@ -95,27 +95,31 @@ def pack_series(
     target: str = "tmax",
     key: str = "station",
     time: str = "date",
+    imputed: str | None = None,
 ) -> DataFrame:
     """One packed record per split and station from the clean panel.
 
     ``panel`` holds the cleaned target and the station attributes per day,
     ``splits`` the split lengths (``split_spans``), ``index`` the station index.
     The station's days are collected once, in date order, and each split
-    takes its prefix of that one array.
+    takes its prefix of that one array. ``imputed`` names a flag of the panel that is
+    packed beside the values as ``target_imputed``.
     """
+    day = [F.col(time), F.col(target).cast("float").alias("v"), *([F.col(imputed).alias("filled")] if imputed else [])]
     packed = panel.groupBy(key).agg(
         F.min(time).alias("_first"),
-        F.sort_array(F.collect_list(F.struct(F.col(time), F.col(target).cast("float").alias("v")))).alias("_days"),
+        F.sort_array(F.collect_list(F.struct(*day))).alias("_days"),
         F.first(F.struct(F.col("latitude"), F.col("longitude"), F.col("elevation"))).alias("_pos"),
     )
-    values = F.transform("_days", lambda d: d["v"])
+    n_days = F.col("n_days").cast("int")
+    flags = F.slice(F.transform("_days", lambda d: d["filled"]), 1, n_days).alias("target_imputed")
     return (
         packed.join(splits.select(key, "split", "n_days"), key)
         .join(index, key)
         .select(
             "split",
             F.col("_first").cast("timestamp_ntz").alias("start"),
-            F.slice(values, 1, F.col("n_days").cast("int")).alias("target"),
+            F.slice(F.transform("_days", lambda d: d["v"]), 1, n_days).alias("target"),
             F.array(F.col("station_index").cast("bigint")).alias("feat_static_cat"),
             F.array(
                 F.col("_pos.latitude").cast("float"),
@@ -123,6 +127,7 @@ def pack_series(
                 F.col("_pos.elevation").cast("float"),
             ).alias("feat_static_real"),
             F.col(key).alias("item_id"),
+            *([flags] if imputed else []),
         )
     )
 

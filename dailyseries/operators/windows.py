@@ -37,12 +37,19 @@ def _mask(x: Column) -> Column:
     return F.when(x.isNull() | F.isnan(x), F.lit(0.0)).otherwise(F.lit(1.0)).cast("float")
 
 
-def _features_at(start: Column, positions: Column) -> Column:
-    zeros = F.array(*[F.lit(0.0).cast("float") for _ in range(N_TIME_FEATURES)])
-    return F.transform(
-        positions,
-        lambda p: F.when(p < 0, zeros).otherwise(time_features(F.date_add(start, p), p)),
-    )
+def _features_at(start: Column, positions: Column, covariates: Column | None = None) -> Column:
+    """Time features at each position, then the covariates' values there; zeros before the series starts."""
+    zero = F.lit(0.0).cast("float")
+    zeros = F.array(*[zero] * N_TIME_FEATURES)
+
+    def at(p: Column) -> Column:
+        features = F.when(p < 0, zeros).otherwise(time_features(F.date_add(start, p), p))
+        if covariates is None:
+            return features
+        known = F.transform(covariates, lambda c: F.when(p < 0, zero).otherwise(_clean(F.get(c, F.greatest(p, F.lit(0))))))
+        return F.concat(features, known)
+
+    return F.transform(positions, at)
 
 
 def backtest_origins(series: DataFrame, h: int = HORIZON) -> DataFrame:
@@ -119,7 +126,11 @@ def cut_windows(
     before the series start gives 0, 0, pad 1 and zero features. Future time
     features cover ``origin .. origin + future - 1``. With
     ``with_future_values`` the future values and mask are added.
+
+    A series may carry dynamic covariates in ``feat_dynamic_real``: one array per covariate with its value at each
+    position, known beyond the end of the target. Their values follow the time features of each day.
     """
+    covariates = F.col("feat_dynamic_real") if "feat_dynamic_real" in series.columns else None
     rec = origins.select("item_id", "origin").join(series, "item_id")
     i = F.col("origin")
     pad = F.greatest(F.lit(past) - i, F.lit(0))
@@ -138,8 +149,8 @@ def cut_windows(
         F.concat(
             F.array_repeat(F.lit(1.0).cast("float"), pad), F.array_repeat(F.lit(0.0).cast("float"), n_real)
         ).alias("past_is_pad"),
-        _features_at(start, F.sequence(i - past, i - 1)).alias("past_time_features"),
-        _features_at(start, F.sequence(i, i + future - 1)).alias("future_time_features"),
+        _features_at(start, F.sequence(i - past, i - 1), covariates).alias("past_time_features"),
+        _features_at(start, F.sequence(i, i + future - 1), covariates).alias("future_time_features"),
     ]
     if with_future_values:
         ahead = F.slice("target", i + 1, F.lit(future))

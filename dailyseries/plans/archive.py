@@ -57,6 +57,11 @@ def nan_audit(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     return read_run(spark, summary_path, summary.schema)
 
 
+def check_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series of the archive whose splits are missing or do not nest."""
+    return A.split_problems(archive(spark, tables_dir))
+
+
 def split_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Start, end, length and first added day of every split of every series."""
     return A.split_timeline(archive(spark, tables_dir))

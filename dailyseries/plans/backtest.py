@@ -63,6 +63,17 @@ def backtest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.backtest_summary(backtest_scores(spark, tables_dir))
 
 
+def forecast_accuracy_by_step(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error, bias, band coverage and probabilistic score of each run by horizon step."""
+    return E.accuracy_by_step(draws(spark, tables_dir), tests(spark, tables_dir), HORIZON)
+
+
+def forecast_vs_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean scores of each run next to those of a persistence forecast on the same steps."""
+    t = tests(spark, tables_dir)
+    return E.against_persistence(E.align_forecast(forecast_median(spark, tables_dir), t, HORIZON), t, HORIZON)
+
+
 def forecast_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last 60 actual days of every scored series with median and band on forecast days."""
     t = tests(spark, tables_dir)

@@ -6,6 +6,9 @@ Every function takes the SparkSession and the folder holding
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -322,6 +325,26 @@ def stage_counts(spark: SparkSession, tables_dir: str, h: int = 30, min_rows: in
     ).select("s.stage", "s.n")
 
 
+def station_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes of each station's position or elevation within its record, whatever its measures."""
+    dated = O.type_observations(P.observations(spark, tables_dir)).where(F.col("date").isNotNull())
+    place = ("latitude", "longitude", "elevation")
+    return G.station_moves(G.dedupe_days(dated.select("station", "date", *O.SOURCE_ORDER, *place)), place)
+
+
+def clean_panel_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station: grid days, days with a value that filling supplied, and days with an outlying temperature."""
+    filled = _step(spark, tables_dir, "fill_station_median")
+    marked = I.mark_outliers(filled)
+    any_of = lambda flags: F.count_if(functools.reduce(operator.or_, flags)).alias
+    return marked.groupBy("station").agg(
+        F.count(F.lit(1)).alias("grid_days"),
+        # a measure the station never observed is still null after the last fill
+        any_of([F.col(I.obs(c)).isNull() & F.col(c).isNotNull() for c in O.MEASURES])("imputed_days"),
+        any_of([F.col(f"{c}_outlier") for c in O.TEMPERATURES])("outlier_days"),
+    )
+
+
 def approx_iqr_fences(spark: SparkSession, tables_dir: str, accuracy: int = 1000) -> DataFrame:
     """Approximate quartiles and outlier fences of each station's filled temperatures.
 

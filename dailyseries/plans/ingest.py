@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dailyseries.operators import observations as O
 from dailyseries.sources import station_csv as C
 from dailyseries.sources.outputs import default_output, read_run, write_run
+from dailyseries.sources.shared import keep_table
 from dailyseries.sources.tables import read_table
 
 INGEST_COLUMNS = (
@@ -42,6 +43,11 @@ def csv_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.csv_file_report(lines, loaded)
 
 
+def csv_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of CSV files per header layout."""
+    return C.header_layouts(csv_lines(spark, tables_dir))
+
+
 def typed_csv_rows(loaded: DataFrame) -> DataFrame:
     """Typed, unit-scaled rows of loaded CSV fields in the canonical order, valid dates only."""
     typed = O.scale_units(O.parse_observations(loaded))
@@ -55,7 +61,9 @@ def ingest_station_csv(spark: SparkSession, tables_dir: str, out_dir: str | None
     quarantine beside the table. A rerun writes a new run with the same rows.
     """
     out = out_dir or default_output(spark, "ingest_station_csv")
-    loaded, bad_lines = C.read_station_csv(csv_lines(spark, tables_dir))
+    lines = csv_lines(spark, tables_dir)
+    # the classified lines are written once, since both outputs come from them
+    loaded, bad_lines = C.split_lines(keep_table(C.classify_lines(lines, C.file_headers(lines))))
     bad_dates = O.quarantined_dates(loaded).select(
         "source_file", "line_no", F.col("raw_date").alias("line"), "reason"
     )

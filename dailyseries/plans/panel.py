@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dailyseries.operators import grid as G
@@ -52,8 +52,10 @@ def grid_from_rows(
     carry = O.STATION_ATTRS if with_attrs else ()
     # Only the columns the grid needs go into the shuffle, so the scan reads only those.
     needed = ["station", "date", *O.SOURCE_ORDER, *carry, *dict.fromkeys([target, *measures])]
-    kept = O.filter_min_history(O.drop_missing_target(rows.select(*needed), target), min_rows, require_any=False)
-    days = G.dedupe_days(kept, on_duplicate=on_duplicate)
+    # Counting each day's copies gives the station's row count without another pass over the raw rows.
+    days = G.dedupe_days(O.drop_missing_target(rows.select(*needed), target), on_duplicate=on_duplicate, copies_col="_copies")
+    days = days.withColumn("_rows", F.sum("_copies").over(Window.partitionBy("station")))
+    days = days.where(F.col("_rows") >= min_rows).drop("_copies", "_rows")
     if with_attrs:
         days = G.attach_station_attrs(days)
     grid = G.resample_daily(days, measures=measures, carry=carry)

@@ -21,6 +21,7 @@ from dailyseries.plans.ingest import csv_lines
 from dailyseries.sources import dataset as D
 from dailyseries.sources import station_csv as C
 from dailyseries.sources.outputs import default_output, read_run, write_run
+from dailyseries.sources.shared import keep_table
 
 HORIZON = 30
 
@@ -60,13 +61,25 @@ def index_stations(spark: SparkSession, tables_dir: str, h: int = HORIZON) -> Da
     return S.dense_index(split_series(spark, tables_dir, h), "station")
 
 
-def pack_series(spark: SparkSession, tables_dir: str, h: int = HORIZON) -> DataFrame:
-    """One packed record per split and kept station of the observations table."""
+def packed_target(
+    spark: SparkSession, tables_dir: str, h: int = HORIZON, target: str = P.TARGET, imputed: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Packed series of one measure of the observations table, and the station index.
+
+    The clean panel of that measure is written once, so the raw table is read once; spans, index and
+    series come from the written rows.
+    """
     rows = P.scaled_rows(P.observations(spark, tables_dir))
-    panel = P.clean_panel_from_rows(rows, measures=(P.TARGET,))
-    splits = S.split_spans(station_spans(rows), h).persist()
+    panel = keep_table(P.clean_panel_from_rows(rows, target=target, measures=(target,)))
+    spans = panel.groupBy("station").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    splits = keep_table(S.split_spans(spans, h))
     index = S.dense_index(splits, "station")
-    return S.pack_series(panel, splits, index, target=P.TARGET)
+    return S.pack_series(panel, splits, index, target=target, imputed=imputed), index
+
+
+def pack_series(spark: SparkSession, tables_dir: str, h: int = HORIZON, target: str = P.TARGET) -> DataFrame:
+    """One packed record per split and kept station of the observations table."""
+    return packed_target(spark, tables_dir, h, target)[0]
 
 
 def all_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

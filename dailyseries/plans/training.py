@@ -34,11 +34,8 @@ MANIFEST_SCHEMA = (
 )
 
 
-def run_config(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN) -> M.ForecastConfig:
-    """The settings of one row of ``model_runs``."""
-    row = read_table(spark, tables_dir, "model_runs").where(F.col("run_id") == run_id).first()
-    if row is None:
-        raise ValueError(f"no model run {run_id!r}")
+def config_of(row) -> M.ForecastConfig:
+    """The settings in a row of ``model_runs``."""
     return M.ForecastConfig(
         target_column=row["target_column"],
         freq=row["freq"],
@@ -48,6 +45,14 @@ def run_config(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN)
     )
 
 
+def run_config(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN) -> M.ForecastConfig:
+    """The settings of one row of ``model_runs``."""
+    row = read_table(spark, tables_dir, "model_runs").where(F.col("run_id") == run_id).first()
+    if row is None:
+        raise ValueError(f"no model run {run_id!r}")
+    return config_of(row)
+
+
 def training_mark(series: DataFrame, cfg: M.ForecastConfig) -> str:
     """A short text that changes with the training series or the settings."""
     row = series.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*sorted(series.columns))).alias("x")).first()
@@ -59,6 +64,41 @@ def models_path(spark: SparkSession, run_id: str) -> str:
     return outputs.default_output(spark, os.path.join("forecasters", run_id))
 
 
+def training_windows(
+    series: DataFrame, cfg: M.ForecastConfig, per_series: float = 1.0, passes: int = TRAIN_PASSES, seed: int = 0
+) -> DataFrame:
+    """Windows with future values at sampled origins of the training series."""
+    origins = W.sample_train_origins(series, cfg.prediction_length, per_series, passes, seed)
+    return W.cut_windows(series, origins, past=cfg.past_length, future=cfg.prediction_length, with_future_values=True)
+
+
+def station_index(series: DataFrame) -> DataFrame:
+    return series.select("item_id", F.get("feat_static_cat", F.lit(0)).alias("station_index"))
+
+
+def save_model(
+    spark: SparkSession, model: M.Forecaster, base: str, run_id: str, seed: int = 0, trained_on: str = ""
+) -> tuple[str, dict]:
+    """Save a forecaster as a new committed run under ``base``; returns its path and manifest."""
+    cfg = model.config
+    manifest = {
+        "run_id": run_id,
+        "target_column": cfg.target_column,
+        "freq": cfg.freq,
+        "prediction_length": cfg.prediction_length,
+        "context_length": cfg.context_length,
+        "lags_sequence": list(cfg.lags_sequence),
+        "cardinality": model.station_bias.count(),
+        "n_train_windows": model.n_windows,
+        "seed": int(seed),
+    }
+    run = outputs.new_run_id()
+    path = outputs.run_path(base, run)
+    model.save(spark, path, extra=manifest)
+    outputs.commit_run(spark, base, run, {"trained_on": trained_on})
+    return path, manifest
+
+
 def train(
     spark: SparkSession,
     tables_dir: str,
@@ -76,31 +116,10 @@ def train(
     cfg = run_config(spark, tables_dir, run_id)
     base = out_dir or models_path(spark, run_id)
     series = archive(spark, tables_dir, "train")
-    origins = W.sample_train_origins(series, cfg.prediction_length, per_series, passes, seed)
-    windows = W.cut_windows(
-        series, origins, past=cfg.past_length, future=cfg.prediction_length, with_future_values=True
-    )
-    index = series.select("item_id", F.get("feat_static_cat", F.lit(0)).alias("station_index")).persist()
-    model = M.fit_forecaster(windows, cfg, station_index=index)
-    cardinality = index.count()
-    manifest = {
-        "run_id": run_id,
-        "target_column": cfg.target_column,
-        "freq": cfg.freq,
-        "prediction_length": cfg.prediction_length,
-        "context_length": cfg.context_length,
-        "lags_sequence": list(cfg.lags_sequence),
-        "cardinality": int(cardinality),
-        "n_train_windows": model.n_windows,
-        "seed": int(seed),
-    }
-    run = outputs.new_run_id()
-    path = outputs.run_path(base, run)
-    model.save(spark, path, extra=manifest)
+    model = M.fit_forecaster(training_windows(series, cfg, per_series, passes, seed), cfg, station_index(series))
     # only a model with the usual sampling may stand in for a new one
     usual = (per_series, passes, seed) == (1.0, TRAIN_PASSES, 0)
-    outputs.commit_run(spark, base, run, {"trained_on": training_mark(series, cfg) if usual else ""})
-    return path, manifest
+    return save_model(spark, model, base, run_id, seed, training_mark(series, cfg) if usual else "")
 
 
 def train_forecaster(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN) -> DataFrame:
@@ -122,6 +141,16 @@ def trained_model(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RU
     return M.Forecaster.load(spark, path)
 
 
+def hold_out_draws(
+    model: M.Forecaster, series: DataFrame, samples: int = SAMPLES, seed: int = 0, run_id: str = DEFAULT_RUN
+) -> DataFrame:
+    """Sample paths of the last horizon of every series, from the values before it only."""
+    cfg = model.config
+    origins = W.backtest_origins(series, cfg.prediction_length)
+    windows = W.cut_windows(series, origins, past=cfg.past_length, future=cfg.prediction_length)
+    return M.sample_paths(model, windows, samples, seed).withColumn("run_id", F.lit(run_id))
+
+
 def _origins_at_end(series: DataFrame) -> DataFrame:
     n = F.size("target")
     return series.where(n >= 1).select("item_id", n.cast("int").alias("origin"))

@@ -18,6 +18,12 @@ from dailyseries.sources import outputs
 
 DEFAULT_MANIFEST = {"target_column": "TMAX", "freq": "D", "prediction_length": 30}
 RECORD_COLUMNS = ("split", "start", "target", "feat_static_cat", "feat_static_real", "item_id")
+# Kept where a dataset has them: dynamic covariates, and which target values were filled in.
+OPTIONAL_COLUMNS = ("feat_dynamic_real", "target_imputed")
+
+
+def _record_columns(records: DataFrame) -> list[str]:
+    return [*RECORD_COLUMNS, *(c for c in OPTIONAL_COLUMNS if c in records.columns)]
 
 
 def _records_path(spark: SparkSession, path: str) -> str:
@@ -51,9 +57,11 @@ def read_dataset(spark: SparkSession, path: str, split: str | None = None) -> Da
     if split is not None and split not in SPLITS:
         raise ValueError(f"unknown split {split!r}; expected one of {SPLITS}")
     records = spark.read.parquet(_records_path(spark, path))
-    if split is not None:
-        records = records.where(F.col("split") == split)
-    return distinct_records(records).select(*RECORD_COLUMNS)
+    if split is None:
+        return distinct_records(records).select(*_record_columns(records))
+    # within one split the id alone is the key, so later steps by id need no further shuffle
+    records = records.where(F.col("split") == split).dropDuplicates(["item_id"])
+    return records.select(*_record_columns(records))
 
 
 def write_dataset(
@@ -69,7 +77,7 @@ def write_dataset(
     Identical repeated records are written once. The run becomes visible to
     readers only when complete, replacing the earlier output as a whole.
     """
-    records = distinct_records(series).select(*RECORD_COLUMNS)
+    records = distinct_records(series).select(*_record_columns(series))
     manifest = {"target_column": target_column, "freq": freq, "prediction_length": int(prediction_length)}
     written = outputs.write_run(spark, records, path, partition_by=("split",), manifest=manifest)
     # Counts come from the written run: only the split folders and item ids are read.

@@ -82,6 +82,15 @@ def file_headers(lines: DataFrame, columns=DECLARED_COLUMNS) -> DataFrame:
     )
 
 
+def header_layouts(lines: DataFrame) -> DataFrame:
+    """How many files have each list of column names, names kept exactly; no header is the empty list."""
+    line = _strip_bom(F.max(F.when(F.col("line_no") == 1, F.col("line"))))
+    files = lines.groupBy("file_path").agg(F.coalesce(line, F.lit("")).alias("line"))
+    names = F.transform(_fields(F.col("line")), lambda f: F.coalesce(unquote_field(f), F.lit("")))
+    layout = F.when(F.col("line") == "", F.array().cast("array<string>")).otherwise(names)
+    return files.groupBy(layout.alias("column_names")).agg(F.count(F.lit(1)).alias("n_files"))
+
+
 def classify_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Every line after the header with its fields, field count and a quarantine reason or null.
 
@@ -118,7 +127,11 @@ def bind_columns(classified: DataFrame, columns=DECLARED_COLUMNS) -> DataFrame:
 
 def read_station_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Raw text fields of every loadable line, and the quarantined lines with their reason."""
-    classified = classify_lines(lines, file_headers(lines))
+    return split_lines(classify_lines(lines, file_headers(lines)))
+
+
+def split_lines(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Bound fields of the loadable lines, and the others with their reason."""
     quarantine = classified.where(F.col("reason").isNotNull()).select(
         F.col("file_path").alias("source_file"), "line_no", "line", "reason"
     )
