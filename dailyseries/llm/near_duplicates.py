@@ -219,15 +219,17 @@ def pairs_between_groups(members: DataFrame, sets: DataFrame, least_percent: int
 
     ``members`` has ``band``, ``id`` and ``group``. Sizes and parity bits rule out pairs inside the join, and
     never a linked one: with ``t`` shingles in both sets together and similarity ``s``, linked sets differ in at
-    most ``t * (1 - s) / (1 + s)`` shingles.
+    most ``t * (1 - s) / (1 + s)`` shingles. A pair that shares several bands comes out of the first of them only.
     """
     spread = members.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     apart = members.join(spread.select("band"), "band", "left_semi")
-    apart = keep_table(apart.join(sets.select("id", "size", "parity"), "id"))
+    of_one = apart.groupBy("id").agg(F.collect_set("band").alias("bands"))
+    apart = keep_table(apart.join(of_one, "id").join(sets.select("id", "size", "parity"), "id"))
     differ = " + ".join(f"bit_count(a.parity[{n}] ^ b.parity[{n}])" for n in range(PARITY_WORDS))
     possible = f"""a.band = b.band AND a.`group` < b.`group`
         AND 100 * least(a.size, b.size) >= {least_percent} * greatest(a.size, b.size)
-        AND {100 + least_percent} * ({differ}) <= {100 - least_percent} * (a.size + b.size)"""
+        AND {100 + least_percent} * ({differ}) <= {100 - least_percent} * (a.size + b.size)
+        AND array_min(array_intersect(a.bands, b.bands)) = a.band"""
     return apart.alias("a").join(apart.alias("b"), F.expr(possible)).select(F.col("a.id").alias("id"), F.col("b.id").alias("other"))
 
 
@@ -296,5 +298,10 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_first(docs: DataFrame, key: str = "doc_id", words: int = SHINGLE_WORDS) -> DataFrame:
     """One row of each group, with all its columns; rows without an id stay, repeated rows stay once."""
+    own = F.col(f"`{key}`")
     later = group_near_duplicates(docs, key, words=words).where("`group` < id").select(F.col("id").alias("__later"))
-    return docs.join(later, F.col(f"`{key}`") == F.col("__later"), "left_anti").dropDuplicates()
+    first = docs.join(later, own == F.col("__later"), "left_anti")
+    # only rows whose id occurs again are compared with each other as a whole
+    again = keep_table(docs.groupBy(own.alias("__again")).count().where("count > 1").select("__again"))
+    same = own.eqNullSafe(F.col("__again"))
+    return first.join(again, same, "left_anti").unionAll(first.join(again, same, "left_semi").dropDuplicates())
