@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailyseries.llm import blocks as B
+from dailyseries.sources.shared import keep_table
 from dailyseries.sources.tables import read_table
 
 GRAMS = (3, 4, 5)
@@ -144,13 +145,23 @@ def _calibrate(value: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     return float(w[0] / spread), float(w[1] - w[0] * centre / spread)
 
 
-def sample_labelled(labelled: DataFrame, documents: int = FIT_DOCUMENTS) -> tuple[pd.DataFrame, dict[int, int]]:
-    """About ``documents`` rows per label, chosen by a hash of the text, and how many rows each label has."""
-    labelled = labelled.where("text IS NOT NULL AND toxic IN (0, 1)")
-    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+def sample_labelled(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", documents: int = FIT_DOCUMENTS
+) -> tuple[pd.DataFrame, dict[int, int]]:
+    """About ``documents`` different texts per label, chosen by hash, and how many different texts each label has.
+
+    Documents and labels meet as ids and hashes of texts. Only the chosen texts are then fetched, so whole texts
+    are never shuffled, and copies of a text count once.
+    """
+    hashes = docs.where(F.col(text).isNotNull()).select(key, F.xxhash64(text, F.lit("fit")).alias("hash"))
+    labelled = labels.where("toxic IN (0, 1)").select(key, "toxic").join(hashes, key)
+    different = keep_table(labelled.groupBy("hash", "toxic").agg(F.min(key).alias(key)))
+    sizes = {r["toxic"]: r["count"] for r in different.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, min(1.0, documents / sizes.get(1, 1))).otherwise(min(1.0, documents / sizes.get(0, 1)))
-    draw = F.shiftrightunsigned(F.xxhash64("text", F.lit("fit")), 11) / F.lit(float(1 << 53))
-    return labelled.where(draw < share).orderBy(F.xxhash64("text"), "toxic").select("text", "toxic").toPandas(), sizes
+    chosen = keep_table(different.where(F.shiftrightunsigned("hash", 11) / F.lit(float(1 << 53)) < share))
+    # the number of chosen ids is bounded by the parameter, so they can go to every task
+    found = docs.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key).dropDuplicates(["hash", "toxic"])
+    return found.orderBy("hash", "toxic").select("text", "toxic").toPandas(), sizes
 
 
 def score_texts(docs: DataFrame, model: tuple[np.ndarray, float, float] | None, text: str = "text") -> DataFrame:
@@ -172,9 +183,11 @@ def score_texts(docs: DataFrame, model: tuple[np.ndarray, float, float] | None,
     return docs.select(*[f"`{c}`" for c in rest], f"`{text}`").mapInArrow(run, schema)
 
 
-def fit(labelled: DataFrame, documents: int = FIT_DOCUMENTS) -> tuple[np.ndarray, float, float] | None:
-    """A model from rows with ``text`` and ``toxic``; None unless both labels occur."""
-    rows, sizes = sample_labelled(labelled, documents)
+def fit(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", documents: int = FIT_DOCUMENTS
+) -> tuple[np.ndarray, float, float] | None:
+    """A model from texts and their labels (``key``, ``toxic``); None unless both labels occur."""
+    rows, sizes = sample_labelled(docs, labels, key, text, documents)
     used = rows["toxic"].value_counts()
     if len(used) < 2:
         return None
@@ -188,6 +201,6 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = fit(docs.where(~held_out).join(labels.where(~held_out), "doc_id"))
+    model = fit(docs.where(~held_out), labels.where(~held_out))
     scored = score_texts(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

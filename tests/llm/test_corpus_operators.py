@@ -237,12 +237,25 @@ def test_toxic_words_and_misspellings(spark):
         if i % 4 == 0:
             w[7] = w[20] = rng.choice(["zorkwit", "plunkzor"])
         rows.append((" ".join(w), int(i % 4 == 0)))
-    model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id int, text string")
+    labels = spark.createDataFrame([(i, y) for i, (_, y) in enumerate(rows)], "doc_id int, toxic int")
+    model = toxicity.fit(docs, labels)
     asked = [(0, " ".join(say())), (1, " ".join(say() + ["zorkwitt"] + say())), (2, None), (3, "")]
     got = {r["id"]: r["score"] for r in toxicity.score_texts(spark.createDataFrame(asked, "id int, text string"), model).collect()}
     assert got[1] > 0.5 > got[0] and 0 <= got[2] == got[3] <= 0.5
 
 
+def test_toxicity_sample_is_bounded_and_takes_copies_once(spark):
+    rows = [(i, f"text {i % 300}" if i < 900 else "copy", int(i % 2)) for i in range(3000)] + [(3000, None, 1), (3001, "", 1)]
+    table = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    sample, sizes = toxicity.sample_labelled(table.drop("toxic"), table.drop("text"), documents=50)
+    assert sizes == {0: 151, 1: 152} and not sample.duplicated().any()
+    assert (sample.groupby("toxic").size().between(20, 90)).all()
+    again, _ = toxicity.sample_labelled(table.drop("toxic").repartition(5), table.drop("text"), documents=50)
+    assert sample.equals(again)
+    assert toxicity.fit(table.drop("toxic").limit(0), table.drop("text")) is None
+
+
 def test_targets_and_flow():
     assert mixing.targets([100, 100, 100], [5, 2, 1]) == [187.5, 75.0, 37.5]
     assert mixing.targets([10, 100, 100], [5, 2, 1]) == [30.0, 120.0, 60.0]
@@ -275,6 +288,37 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert got == {"a/LICENSE": ("MIT", False), "a/b/c.txt": ("GPL-3.0", True), "a/d/x": ("MIT", True), None: ("Proprietary", False), "z": (None, None), "a/b/COPYING": ("GPL-3.0", False)}
 
 
+def test_notice_cosines_equal_brute_force(spark):
+    """Every made-up notice against every template; and every template speaks of licensing."""
+    rng = random.Random(9)
+    vocabulary = sorted({w for t in licences.TEMPLATES.values() for w in re.findall("[a-z0-9]+", t.lower())}) + ["acme", "year", "and", "so", "on"]
+    notices = [" ".join(rng.choices(vocabulary, k=rng.randint(1, 12))) for _ in range(300)] + list(licences.TEMPLATES.values()) + ["", "??"]
+    templates = licences.Templates(spark, list(licences.TEMPLATES.items()), licences.LEAST_COSINE)
+    counts = {n: Counter(re.findall("[a-z0-9]+", t.lower())) for n, t in licences.TEMPLATES.items()}
+    rare = lambda w: np.log((len(counts) + 1) / (sum(w in c for c in counts.values()) + 1)) + 1
+    length = lambda c: np.sqrt(sum((n * rare(w)) ** 2 for w, n in c.items()))
+    want = {}
+    for i, text in enumerate(notices):
+        c = Counter(re.findall("[a-z0-9]+", text.lower()))
+        dots = {name: sum(c[w] * t[w] * rare(w) ** 2 for w in t) / length(t) / max(length(c), 1e-9) for name, t in counts.items()}
+        best = min(dots, key=lambda name: (-round(dots[name], 9), name))
+        if dots[best] >= licences.LEAST_COSINE:
+            want[i] = (best, pytest.approx(dots[best], abs=1e-6))
+    rows = spark.createDataFrame(list(enumerate(notices)), "id bigint, notice string")
+    matched = {r["id"]: (r["licence"], r["cosine"]) for r in templates.match(rows).collect()}
+    assert matched == want and len(want) > 20
+    speaks = re.compile(licences.MARKERS)
+    assert all(speaks.search(text) for _, text in [*licences.TEMPLATES.items(), *licence_texts()])
+
+
+def test_licence_tags(spark):
+    names = {"MIT": "MIT", "Apache-2.0": "Apache-2.0", "GPL-2.0-only": "GPL-2.0", "GPL-3.0": "GPL-3.0", "LGPL-3.0-or-later": "LGPL-3.0", "GPL-2.0+": "GPL-2.0", "BSD-3-Clause": "BSD-3-Clause", "(MPL-2.0 OR MIT)": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+    rows = [(f"{i}/a.c", f"// SPDX-License-Identifier: {tag}\nint main;") for i, tag in enumerate(names)]
+    got = {r["path"]: r["licence"] for r in licences.scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert list(names.values()) == [got[path] for path, _ in rows]
+    assert licences.scan_licences(spark.createDataFrame(rows[:0], "path string, text string")).count() == 0
+
+
 def test_licence_texts_are_compared_as_a_whole(spark):
     full = {k: max((t for n, t in licence_texts() if n == k), key=len) for k, _ in licence_texts()}
     comment = lambda text: "".join(f"# {line}\n" for line in text.split("\n"))
