@@ -1,10 +1,11 @@
 """Licences of files: sparse TF-IDF cosine to licence texts and notices, then inheritance along directories.
 
-Two things of a file that speaks of licensing are compared, each different one once, as vectors of words
-weighted by how few of its kind hold them: the whole text and the comment at its start with full licence texts
-and file headers, and single sentences with short notices. A full text decides before a sentence, because
-licences quote each other and share sentences. A file without a licence of its own takes that of the licence
-file in its nearest ancestor directory. Only DataFrame functions are used.
+Two things of a file are compared, each different one once, as vectors of words weighted by how few of the templates
+hold them: the whole text and the comment at its start with full licence texts and file headers, and single
+sentences with short notices. Text that does not speak of licensing at all, in words that every template has one of, states
+no licence and is not compared. A full text decides before a sentence, because licences quote each other and share sentences; an SPDX tag
+decides before both. A file without a licence of its own takes that of the licence file in its nearest ancestor
+directory. Only DataFrame functions are used.
 
 Rules for odd input: a null or empty text has no notice; a null path has no directory and inherits
 nothing; equal scores go to the first template by name; repeated rows each keep their row; a directory with
@@ -13,11 +14,14 @@ several licence files takes the best match, then the first path; very long texts
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailyseries.llm.licence_texts import licence_texts
-from dailyseries.sources.shared import keep
+from dailyseries.sources.shared import keep_table
 
 # Usual notices, by SPDX licence identifier.
 TEMPLATES = {
@@ -38,6 +42,8 @@ TEMPLATES = {
     "Proprietary": "Copyright. All rights reserved.",
 }
 MARKERS = r"(?i)licen[cs]e|copyright|rights reserved|public domain|permission to use"
+TAG = r"SPDX-License-Identifier:[ \t]*\(?([A-Za-z0-9.+-]+)"
+TAG_ENDING = r"(-only|-or-later|\+)$"
 SENTENCE_ENDS = r"\n|(?<=[.!?;])[ \t\r]+"
 LICENCE_FILES = r"(?i)^(licen[cs]e|copying|notice)([._-].*)?$"
 # The comment lines and blocks that a file begins with.
@@ -56,35 +62,39 @@ def _directory(path: Column) -> Column:
     return F.regexp_replace(path, r"/?[^/]*$", "")
 
 
-def match_notices(notices: DataFrame, templates: list[tuple[str, str]], least: float = LEAST_COSINE) -> DataFrame:
-    """The closest template of each row of ``id`` and ``notice`` (all different), with its cosine."""
-    spark = notices.sparkSession
-    known = spark.createDataFrame([(n, *t) for n, t in enumerate(sorted(templates))], "template int, licence string, notice string")
-    count = lambda df, key: df.select(key, F.explode(_words(F.col("notice"))).alias("word")).groupBy(key, "word").count()
-    named = count(known, "template")
-    words = count(notices, "id")
-    # Words of templates only decide the dot product; every word of a notice counts for its length.
-    uses = words.select("word").unionAll(named.select("word")).groupBy("word").agg(F.count(F.lit(1)).alias("uses"))
-    total = notices.count() + len(templates)
-    rarity = uses.select("word", (F.log(F.lit(total + 1) / (F.col("uses") + 1)) + 1).alias("rarity"))
-    weigh = lambda df: df.join(rarity, "word").withColumn("weight", F.col("count") * F.col("rarity"))
-    words, named = weigh(words), weigh(named)
-    lengths = words.groupBy("id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    named_lengths = named.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("named_length")).join(known.drop("notice"), "template")
-    dots = (
-        words.join(F.broadcast(named.select("word", "template", F.col("weight").alias("named_weight"))), "word")
-        .groupBy("id", "template")
-        .agg(F.sum(F.col("weight") * F.col("named_weight")).alias("dot"))
-    )
-    cosine = F.round(F.col("dot") / F.col("length") / F.col("named_length"), 9)
-    scored = dots.join(lengths, "id").join(F.broadcast(named_lengths), "template").withColumn("cosine", cosine)
-    best = F.min(F.struct((-F.col("cosine")).alias("below"), "licence"))
-    return (
-        scored.where(F.col("cosine") >= least)
-        .groupBy("id")
-        .agg(best.alias("best"))
-        .select("id", F.col("best.licence").alias("licence"), (-F.col("best.below")).alias("cosine"))
-    )
+class Templates:
+    """Word vectors of some templates, each of length 1, and how rare each word is among them.
+
+    ``least`` is the cosine that a match needs.
+    """
+
+    def __init__(self, spark: SparkSession, templates: list[tuple[str, str]], least: float):
+        self.least, self.names = least, [name for name, _ in sorted(templates)]
+        known = spark.createDataFrame([(n, text) for n, (_, text) in enumerate(sorted(templates))], "template int, text string")
+        counts = [Counter(r["words"]) for r in known.orderBy("template").select(_words(F.col("text")).alias("words")).collect()]
+        uses = Counter(word for words in counts for word in words)
+        rare = lambda n: math.log((len(counts) + 1) / (n + 1)) + 1
+        self.unknown, self.rarity = rare(0), {word: rare(n) for word, n in uses.items()}
+        self.vectors = []
+        for words in counts:
+            weights = {w: n * self.rarity[w] for w, n in words.items()}
+            length = math.sqrt(sum(x * x for x in weights.values()))
+            self.vectors.append({w: x / length for w, x in weights.items()})
+
+    def match(self, notices: DataFrame) -> DataFrame:
+        """The closest template of each different notice (``id``, ``notice``) that is close enough, with its cosine."""
+        rows = [(w, r, [v.get(w, 0.0) for v in self.vectors]) for w, r in self.rarity.items()]
+        known = notices.sparkSession.createDataFrame(rows, "word string, rarity double, parts array<double>")
+        # equal notices meet by id; their words are then counted where they are
+        words = notices.groupBy("id").agg(F.first("notice").alias("notice")).select("id", F.explode(_words(F.col("notice"))).alias("word"))
+        weight = F.col("count") * F.coalesce("rarity", F.lit(self.unknown))
+        weighed = words.groupBy("id", "word").count().join(F.broadcast(known), "word", "left").withColumn("weight", weight)
+        dots = [F.coalesce(F.sum(F.col("weight") * F.get("parts", F.lit(n))), F.lit(0.0)) for n in range(len(self.names))]
+        scored = weighed.groupBy("id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"), F.array(*dots).alias("dots"))
+        names = F.array(*map(F.lit, self.names))
+        best = F.array_min(F.zip_with("dots", names, lambda d, name: F.struct((-F.round(d / F.col("length"), 9)).alias("below"), name.alias("licence"))))
+        found = scored.select("id", best.alias("best")).where(-F.col("best.below") >= self.least)
+        return found.select("id", F.col("best.licence").alias("licence"), (-F.col("best.below")).alias("cosine"))
 
 
 def scan_licences(files: DataFrame, templates: dict[str, str] | None = None, texts: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -97,26 +107,29 @@ def scan_licences(files: DataFrame, templates: dict[str, str] | None = None, tex
     texts = licence_texts() if texts is None else texts
     results = ("licence", "cosine", "licence_from", "inherited")
     other = [F.col(f"`{c}`") for c in files.columns if c not in ("text", *results)]
-    part = lambda short: lambda s: F.struct(F.lit(short).alias("short"), F.sha2(s, 256).alias("id"), s.alias("notice"))
+    spark = files.sparkSession
+    short, full = Templates(spark, list(templates.items()), LEAST_COSINE), Templates(spark, texts, LEAST_WHOLE)
+    part = lambda is_short: lambda s: F.struct(F.lit(is_short).alias("short"), F.xxhash64(s).alias("id"), s.alias("notice"))
     speaks = lambda s: s.rlike(MARKERS)
     sentences = F.transform(F.filter(F.split("text", SENTENCE_ENDS), speaks), part(True))
     wholes = F.transform(F.filter(F.array("text", F.regexp_extract("text", OPENING, 0)), speaks), part(False))
-    notices = F.when(speaks(F.col("text")), F.array_distinct(F.concat(wholes, sentences)))
-    staged = keep(
-        files.select(F.struct(*other).alias("row"), F.coalesce("path", F.lit("")).alias("at"), _directory(F.col("path")).alias("directory"), F.sha2("text", 256).alias("content"), notices.alias("notices"))
-    )
-    said = staged.where("notices IS NOT NULL").select("at", "content", "directory", F.explode("notices").alias("part")).select("at", "content", "directory", "part.*")
-    different = keep(said.select("short", "id", "notice").dropDuplicates(["short", "id"]))
-    matched = match_notices(different.where("short"), list(templates.items())).withColumn("short", F.lit(True))
-    whole = match_notices(different.where("NOT short"), texts, LEAST_WHOLE).withColumn("short", F.lit(False))
-    matched = keep(matched.unionByName(whole))
-    own = (
-        said.drop("notice")
-        .join(matched, ["short", "id"])
-        .groupBy("at", "content", "directory")
-        .agg(F.min(F.struct("short", (-F.col("cosine")).alias("below"), "licence")).alias("own"))
+    tag = F.regexp_replace(F.regexp_extract("text", TAG, 1), TAG_ENDING, "")
+    staged = keep_table(
+        files.select(
+            F.struct(*other).alias("row"),
+            F.coalesce("path", F.lit("")).alias("at"),
+            _directory(F.col("path")).alias("directory"),
+            F.xxhash64("text").alias("content"),
+            F.when(tag != "", tag).alias("tag"),
+            F.when(speaks(F.col("text")), F.array_distinct(F.concat(wholes, sentences))).alias("notices"),
+        )
     )
-    own = keep(own)
+    place = ("at", "content", "directory")
+    said = staged.select(*place, F.explode("notices").alias("part")).select(*place, "part.*")
+    matched = [t.match(said.where(F.col("short") == s)).withColumn("short", F.lit(s)) for t, s in ((short, True), (full, False))]
+    tagged = staged.where("tag IS NOT NULL").select(*place, F.lit(False).alias("short"), F.lit(1.0).alias("cosine"), F.col("tag").alias("licence"))
+    found = said.drop("notice").join(keep_table(matched[0].unionByName(matched[1])), ["short", "id"]).drop("id").unionByName(tagged)
+    own = keep_table(found.groupBy(*place).agg(F.min(F.struct("short", (-F.col("cosine")).alias("below"), "licence")).alias("own")))
 
     # The licence file of each directory, then for each directory with files its nearest ancestor that has one.
     name = F.regexp_extract("at", r"([^/]*)$", 1)
