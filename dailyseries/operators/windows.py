@@ -118,8 +118,9 @@ def cut_windows(
     past: int = past_length(),
     future: int = HORIZON,
     with_future_values: bool = False,
+    keep=(),
 ) -> DataFrame:
-    """Model input windows at the given origins.
+    """Model input windows at the given origins, with the columns of ``origins`` named in ``keep``.
 
     Past positions ``origin - past .. origin - 1``: an existing position gives
     its value (0 if missing), mask, pad flag 0 and time features; a position
@@ -131,7 +132,7 @@ def cut_windows(
     position, known beyond the end of the target. Their values follow the time features of each day.
     """
     covariates = F.col("feat_dynamic_real") if "feat_dynamic_real" in series.columns else None
-    rec = origins.select("item_id", "origin").join(series, "item_id")
+    rec = origins.select("item_id", "origin", *keep).join(series, "item_id")
     i = F.col("origin")
     pad = F.greatest(F.lit(past) - i, F.lit(0))
     n_real = F.lit(past) - pad
@@ -158,7 +159,7 @@ def cut_windows(
             F.transform(ahead, _clean).alias("future_values"),
             F.transform(ahead, _mask).alias("future_observed_mask"),
         ]
-    return rec.select(*out)
+    return rec.select(*out, *keep)
 
 
 def future_origins(series: DataFrame, h: int = HORIZON) -> DataFrame:

@@ -144,9 +144,7 @@ def export_batches(
     series = archive(spark, tables_dir, "test")
     origins = W.backtest_origins(series)
     numbered = W.export_batches(origins, batch_size)
-    windows = W.cut_windows(series, numbered).join(
-        numbered.select("item_id", "forecast_start", "batch_id", "slot"), ["item_id", "forecast_start"]
-    )
+    windows = W.cut_windows(series, numbered, keep=("batch_id", "slot"))
     path = write_run(spark, windows.repartition("batch_id"), out, partition_by=("batch_id",))
     return read_run(spark, path, windows.schema).select("item_id", "forecast_start", "batch_id", "slot")
 
@@ -166,8 +164,6 @@ def export_training_windows(
     series = archive(spark, tables_dir, "train")
     origins = W.sample_train_origins(series, h, per_series, passes, seed)
     numbered = W.export_batches(origins, batch_size)
-    windows = W.cut_windows(series, numbered, future=h, with_future_values=True).join(
-        numbered.select("item_id", "forecast_start", "batch_id"), ["item_id", "forecast_start"]
-    )
+    windows = W.cut_windows(series, numbered, future=h, with_future_values=True, keep=("batch_id",))
     path = write_run(spark, windows.repartition("batch_id"), out, partition_by=("batch_id",))
     return read_run(spark, path, windows.schema)
