@@ -128,7 +128,7 @@ def mix(
     staged = keep(
         docs.select(
             "id",
-            F.array_sort(F.array_distinct("sources")).alias("pattern"),
+            F.array_sort(F.array_distinct(F.coalesce("sources", F.array().cast("array<string>")))).alias("pattern"),
             F.coalesce("size", F.lit(0)).cast("bigint").alias("size"),
             draw.alias("draw"),
             F.shiftright(draw, 51).cast("int").alias("piece"),

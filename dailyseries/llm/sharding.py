@@ -28,11 +28,17 @@ SLOT_PIECES = 1024
 
 
 def even_tree(shards: int) -> Tree:
-    """Equal shards in racks of four and regions of two racks."""
+    """Equal shards: the first ``SHARDS`` in racks of four and regions of two racks, each later one as ``grow`` adds it.
+
+    So every step from one number of shards to the next moves rows only into the new shard, once there are
+    ``SHARDS`` of them.
+    """
     tree: Tree = {}
-    for s in range(shards):
+    for s in range(min(shards, SHARDS)):
         region, rack = divmod(s // SHARDS_PER_RACK, RACKS_PER_REGION)
         tree.setdefault(f"region{region}", {}).setdefault(f"rack{rack}", {})[s] = 1.0
+    for _ in range(SHARDS, shards):
+        tree = grow(tree)
     return tree
 
 
@@ -49,24 +55,33 @@ def _weight(node: dict | float) -> float:
 def place(key: Column, tree: Tree) -> Column:
     """The shard of a key: three weighted draws, one per level."""
 
-    def descend(node: dict | float, path: tuple) -> Column:
-        children = [(name, child) for name, child in node.items() if _weight(child) > 0]
-        at_leaf = isinstance(children[0][1], float)
-        options = []
-        for name, child in children:
-            inner = F.lit(int(name)) if at_leaf else descend(child, (*path, name))
-            if len(children) == 1:
-                return inner
-            bits = F.shiftrightunsigned(F.xxhash64(key, F.lit("/".join(map(str, (*path, name))))), 11)
-            draw = -F.log((bits + F.lit(0.5)) / F.lit(float(1 << 53))) / F.lit(_weight(child))
-            options.append((draw, inner))
-        least = F.least(*[draw for draw, _ in options])
-        chosen = F.when(options[0][0] == least, options[0][1])
-        for draw, inner in options[1:]:
-            chosen = chosen.when(draw == least, inner)
-        return chosen
-
-    return descend(tree, ())
+    def options(node: dict, path: tuple) -> Column:
+        """What can be drawn at one level: name, weight, and place (or number, for a shard)."""
+        drawn = [(name, child) for name, child in node.items() if _weight(child) > 0]
+        return F.array(
+            *[
+                F.struct(
+                    F.lit("/".join(map(str, (*path, name)))).alias("name"),
+                    F.lit(_weight(child)).alias("weight"),
+                    F.lit(name if isinstance(child, float) else at).alias("at"),
+                )
+                for at, (name, child) in enumerate(drawn)
+            ]
+        )
+
+    def draw(choices: Column) -> Column:
+        def chance(c: Column) -> Column:
+            bits = F.shiftrightunsigned(F.xxhash64(key, c["name"]), 11)
+            return F.struct((-F.log((bits + F.lit(0.5)) / F.lit(float(1 << 53))) / c["weight"]).alias("draw"), c["at"].alias("at"))
+
+        return F.array_min(F.transform(choices, chance))["at"]
+
+    regions = {name: racks for name, racks in tree.items() if _weight(racks) > 0}
+    racks = {name: [(n, shards) for n, shards in node.items() if _weight(shards) > 0] for name, node in regions.items()}
+    region = draw(options(regions, ()))
+    rack = draw(F.get(F.array(*[options(dict(node), (name,)) for name, node in racks.items()]), region))
+    shards = F.array(*[F.array(*[options(node, (name, n)) for n, node in found]) for name, found in racks.items()])
+    return draw(F.get(F.get(shards, region), rack))
 
 
 def assign_shards(docs: DataFrame, tree: Tree, key: str = "doc_id", shard: str = "shard") -> DataFrame:

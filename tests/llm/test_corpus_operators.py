@@ -282,6 +282,22 @@ def test_shards_grow_into_the_new_one_only(spark):
         assert r[1] == r[2] == r[4] + 1 and r[3] == 0
 
 
+def test_every_further_shard_takes_rows_only_into_itself(spark):
+    sizes = (16, 17, 18, 19, 64, 65)
+    rows = spark.range(20000).select(*[sharding.place(F.col("id"), sharding.even_tree(n)).alias(f"of{n}") for n in sizes]).toPandas()
+    for old, new in zip(sizes, sizes[1:]):
+        moved = rows[rows[f"of{old}"] != rows[f"of{new}"]]
+        assert len(moved) and moved[f"of{new}"].min() >= old
+        assert rows[f"of{new}"].nunique() == new and rows[f"of{new}"].value_counts().min() > 0.7 * 20000 / new
+
+
+def test_documents_without_sources_stay_in_the_mix_once(spark):
+    rows = [(1, 10, ["a"]), (2, 10, None), (3, 10, []), (4, 10, ["a", "b"]), (5, None, None)]
+    mixed, _ = mixing.mix(spark.createDataFrame(rows, "id bigint, size bigint, sources array<string>"))
+    found = {r["id"]: r["copies"] for r in mixed.collect()}
+    assert mixed.count() == 5 and found[2] == found[3] == found[5] == 0
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/c.txt", "no"), ("a/d/x", None), (None, "All rights reserved."), ("z", ""), ("a/b/COPYING", "x\nGNU General Public License, version 3. y")]
     got = {r["path"]: (r["licence"], r["inherited"]) for r in licences.scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
