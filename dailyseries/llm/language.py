@@ -6,9 +6,10 @@ without listing them. The probabilities are learned by expectation maximisation
 text gets the language under which its words are likeliest.
 
 The vocabulary is a byte-level rank file (``base64 rank`` per line), named by its path or by the folder
-in the environment variable TOKENIZER_DIR. All single bytes are pieces, so every text can be scored.
+in the environment variable TOKENIZER_DIR. All single bytes are pieces, so every text can be scored. Words
+are read with a space in front, because most pieces of such vocabularies begin with one.
 Rules for odd input: a null text or one without a letter is ``und`` with score 0, as is every text when
-nothing was learned; a very long word is scored in runs of 32 bytes; equal rows are scored alike.
+nothing was learned; words of any length are summed whole; equal rows are scored alike.
 """
 
 from __future__ import annotations
@@ -26,22 +27,24 @@ from dailyseries.llm import blocks as B
 from dailyseries.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-PIECE_BYTES = 6
+# Bytes of a word summed in one go; the sums of longer words are carried on from run to run, and only learning cuts them there.
 WORD_BYTES = 32
+# Longer words summed side by side.
+LONG_WORDS = 64
 # Documents per language that the model is fitted on, chosen by a hash of their text.
 FIT_DOCUMENTS = 400
 ROUNDS = 4
 UNKNOWN = "und"
 
 
-def read_pieces(path: str | None = None, longest: int = PIECE_BYTES) -> list[bytes]:
-    """Pieces of a rank file up to ``longest`` bytes."""
+def read_pieces(path: str | None = None) -> list[bytes]:
+    """Pieces of a rank file that a word with a space in front can hold."""
     path = path or os.environ["TOKENIZER_DIR"]
     if os.path.isdir(path):
         path = os.path.join(path, RANK_FILE)
     with open(path, "rb") as lines:
         pieces = [base64.b64decode(line.split()[0]) for line in lines if line.strip()]
-    return [p for p in pieces if len(p) <= longest]
+    return [p for p in pieces if not set(p.removeprefix(b" ")) & set(B.SPACES)]
 
 
 class Pieces:
@@ -59,7 +62,7 @@ class Pieces:
             while self.table[slot] >= 0:
                 slot += 1
             self.table[slot] = i
-        self.longest = max(len(p) for p in pieces)
+        self.lengths = np.unique([len(p) for p in pieces])
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Piece number of each hash, or the number of pieces where there is none."""
@@ -84,7 +87,7 @@ class Lattice:
         # edges[t]: for the words of at least t bytes, (k, piece of the k bytes that end at t)
         self.alive = [int(np.searchsorted(-self.length, -t, side="right")) for t in range(self.longest + 1)]
         self.edges = [
-            [(k, pieces.find(rolling.ranges(sums, start[: self.alive[t]] + t - k, start[: self.alive[t]] + t))) for k in range(1, min(pieces.longest, t) + 1)]
+            [(k, pieces.find(rolling.ranges(sums, start[: self.alive[t]] + t - k, start[: self.alive[t]] + t))) for k in pieces.lengths[pieces.lengths <= t].tolist()]
             for t in range(self.longest + 1)
         ]
 
@@ -123,14 +126,50 @@ class Lattice:
         return uses
 
 
-def _words(data: np.ndarray, start: np.ndarray, end: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut words into runs of at most ``WORD_BYTES`` bytes."""
-    runs = -(-(end - start) // WORD_BYTES)
-    if len(runs) and runs.max() > 1:
-        within = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
-        start = np.repeat(start, runs) + within * WORD_BYTES
-        end, row = np.minimum(np.repeat(end, runs), start + WORD_BYTES), np.repeat(row, runs)
-    return start, end, row
+def long_words(pieces: Pieces, rolling: B.Rolling, sums: np.ndarray, start: np.ndarray, end: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """Logarithm of the probability of each word [word, language], for words too long to be summed without scaling."""
+    out = np.empty((len(start), chance.shape[1]))
+    reach = int(pieces.lengths[-1])
+    order = np.argsort(start - end, kind="stable")
+    for first in range(0, len(order), LONG_WORDS):
+        word = order[first : first + LONG_WORDS]
+        scale = np.zeros((len(word), chance.shape[1]))
+        # past[:, reach + j]: probability of the first ``done + j`` bytes, divided by that of the first ``done``
+        past = np.zeros((len(word), reach + WORD_BYTES + 1, chance.shape[1]))
+        past[:, reach] = 1
+        done = 0
+        while len(word):
+            stop = np.minimum(start[word, None] + done + np.arange(1, WORD_BYTES + 1), len(sums) - 1)[:, :, None]
+            keys = rolling.ranges(sums, np.maximum(stop - pieces.lengths, 0), stop)
+            step = chance[pieces.find(keys.ravel()).reshape(keys.shape)]
+            for j in range(1, WORD_BYTES + 1):
+                past[:, reach + j] = np.einsum("wkl,wkl->wl", step[:, j - 1], past[:, reach + j - pieces.lengths])
+            left = (end - start)[word] - done
+            last = left <= WORD_BYTES
+            out[word[last]] = np.log(past[last, reach + left[last]]) + scale[last]
+            word, scale, past = word[~last], scale[~last], past[~last]
+            newest = past[:, -1].copy()
+            past[:, : reach + 1] = past[:, WORD_BYTES:] / newest[:, None]
+            scale += np.log(newest)
+            done += WORD_BYTES
+    return out
+
+
+def _spaced(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words end to end, each with a space in front: their bytes, and where each starts and ends."""
+    size = end - start + 1
+    stop = np.cumsum(size)
+    source = np.arange(size.sum()) - np.repeat(stop - size - start + 1, size)
+    source[stop - size] = -1
+    return np.where(source < 0, np.uint8(32), data[source]), stop - size, stop
+
+
+def _runs(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of at most ``WORD_BYTES`` bytes, and the word that each belongs to."""
+    count = -(-(end - start) // WORD_BYTES)
+    word = np.repeat(np.arange(len(start)), count)
+    begin = start[word] + (np.arange(len(word)) - np.repeat(np.cumsum(count) - count, count)) * WORD_BYTES
+    return begin, np.minimum(end[word], begin + WORD_BYTES), word
 
 
 def fit(labelled: DataFrame, pieces: list[bytes], documents: int = FIT_DOCUMENTS) -> tuple[list[str], np.ndarray]:
@@ -154,12 +193,13 @@ def fit(labelled: DataFrame, pieces: list[bytes], documents: int = FIT_DOCUMENTS
 
     rolling = B.Rolling()
     block = B.Block(pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["word"]), "word")
-    start, end, row = _words(block.data, block.at[:-1], block.at[1:], np.arange(len(texts)))
-    lattice = Lattice(Pieces(pieces, rolling), rolling, rolling.sums(B.byte_values()[block.data]), start, end)
+    data, *words = _spaced(block.data, block.at[:-1], block.at[1:])
+    start, end, word = _runs(*words)
+    lattice = Lattice(Pieces(pieces, rolling), rolling, rolling.sums(B.byte_values()[data]), start, end)
     chance = np.full((len(pieces) + 1, len(languages)), 1.0 / len(pieces))
     chance[-1] = 0
     for _ in range(ROUNDS):
-        uses = lattice.expected(chance, counts[row])
+        uses = lattice.expected(chance, counts[word])
         uses[:-1] += 0.1 + 0.01 * uses[:-1].mean(axis=1, keepdims=True)  # no piece is impossible in any language
         chance = uses / uses[:-1].sum(axis=0)
         chance[-1] = 0
@@ -170,7 +210,7 @@ def identify(docs: DataFrame, languages: list[str], chance: np.ndarray, pieces:
     """Other columns of every row with ``lang_pred`` and ``score``, the chance of that language among all."""
     if not languages:
         return docs.drop(text).withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
-    rest = [c for c in docs.columns if c not in (text, "lang_pred", "score", "has_letter")]
+    rest = [c for c in docs.columns if c not in (text, "lang_pred", "score")]
     fields = docs.select(*[f"`{c}`" for c in rest]).schema
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in fields] + ["lang_pred string", "score double"])
     model = docs.sparkSession.sparkContext.broadcast((pieces, chance))
@@ -180,11 +220,16 @@ def identify(docs: DataFrame, languages: list[str], chance: np.ndarray, pieces:
         names, odds = model.value
         table, spaces, values = Pieces(names, rolling), B.byte_class(B.SPACES), B.byte_values()
         for block in B.blocks(batches, text):
-            sums = rolling.sums(values[block.data])
-            start, end, row = _words(block.data, *block.tokens(spaces))
-            _, one, at = np.unique(rolling.ranges(sums, start, end), return_index=True, return_inverse=True)
-            lattice = Lattice(table, rolling, sums, start[one], end[one])
-            logs = np.log(lattice.whole(lattice.forward(odds)))[at]
+            start, end, row = block.tokens(spaces)
+            _, one, at = np.unique(rolling.ranges(rolling.sums(values[block.data]), start, end), return_index=True, return_inverse=True)
+            data, start, end = _spaced(block.data, start[one], end[one])
+            sums = rolling.sums(values[data])
+            long = end - start > WORD_BYTES
+            lattice = Lattice(table, rolling, sums, start[~long], end[~long])
+            logs = np.empty((len(one), len(languages)))
+            logs[~long] = np.log(lattice.whole(lattice.forward(odds)))
+            logs[long] = long_words(table, rolling, sums, start[long], end[long], odds)
+            logs = logs[at]
             total = np.stack([np.bincount(row, weights=logs[:, i], minlength=block.rows) for i in range(len(languages))], axis=1)
             best = total.argmax(axis=1)
             score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
@@ -193,7 +238,7 @@ def identify(docs: DataFrame, languages: list[str], chance: np.ndarray, pieces:
             columns = [block.batch.column(i) for i in range(len(rest))]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(found), pa.array(np.where(letters, score, 0.0))], [*rest, "lang_pred", "score"])
 
-    letter = F.coalesce(F.col(f"`{text}`").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
+    letter = F.coalesce(F.col(f"`{text}`").rlike(r"\p{L}"), F.lit(False)).alias("has_letter".ljust(1 + max(map(len, docs.columns)), "_"))  # longer than any other name
     return docs.select(*[f"`{c}`" for c in rest], letter, f"`{text}`").mapInArrow(run, schema)
 
 

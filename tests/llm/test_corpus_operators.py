@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -216,6 +217,35 @@ def test_language_model_sums_all_segmentations():
     assert np.allclose(whole, [a * b * a * b + ab * a * b + a * ba * b + a * b * ab + ab * ab, b * a + ba])
 
 
+def test_language_model_sums_long_words_whole():
+    rng = random.Random(5)
+    pieces = [b" ", b"a", b"b", b"ab", b"bba", b"a" * 9, b"ab" * 20]
+    chance = np.array([[rng.uniform(0.001, 0.1) for _ in range(2)] for _ in pieces] + [[0.0, 0.0]])
+    texts = [bytes(rng.choices(b"ab", k=n)) for n in (33, 34, 64, 65, 96, 700)] + [b"a" * 2000, b"ab" * 150]
+    rolling, data = B.Rolling(), np.frombuffer(b"".join(texts), np.uint8)
+    end = np.cumsum([len(t) for t in texts])
+    data, start, end = language._spaced(data, end - [len(t) for t in texts], end)
+    got = language.long_words(language.Pieces(pieces, rolling), rolling, rolling.sums(B.byte_values()[data]), start, end, chance)
+    for text, logs in zip(texts, got):
+        text = b" " + text
+        for lang in range(2):
+            exact = [Decimal(1)]
+            for t in range(1, len(text) + 1):
+                exact.append(sum(exact[t - len(p)] * Decimal(chance[i, lang]) for i, p in enumerate(pieces) if text[:t].endswith(p)))
+            assert abs(float(exact[-1].ln()) - logs[lang]) < 1e-6
+
+
+def test_languages_of_odd_rows(spark):
+    pieces = [bytes([b]) for b in range(256)] + [b" ab", b"gh"]
+    rows = [(i, text, lang) for i, (text, lang) in enumerate([("abab abba", "x"), ("ghgh hhg", "y")] * 4)]
+    model = language.fit(spark.createDataFrame(rows, "id int, text string, lang string"), pieces)
+    asked = [(0, "ab" * 40_000, 7, "k"), (1, "ab" * 40_000, 7, "k"), (2, "", None, None), (3, " \t\n", 1, "k"), (4, "gh " * 900_000, 1, "k")]
+    docs = spark.createDataFrame(asked, "id int, text string, has_letter int, lang_pred string")
+    got = sorted(language.identify(docs, *model, pieces).collect())
+    assert [(r["id"], r["has_letter"], r["lang_pred"]) for r in got] == [(0, 7, "x"), (1, 7, "x"), (2, None, "und"), (3, 1, "und"), (4, 1, "y")]
+    assert got[0]["score"] == got[1]["score"] and language.identify(docs.limit(0), *model, pieces).count() == 0
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(1)  # made-up languages with different letters
     say = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(30))
