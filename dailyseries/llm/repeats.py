@@ -1,7 +1,8 @@
 """Windows of a fixed length that occur more than once in a corpus, found without shipping all texts.
 
 1. Every text is cut into pieces: runs of windows with the same anchor (see ``anchors``). Only hashes of
-   anchors and pieces travel; equal pieces of one block are merged before.
+   anchors and pieces travel. Copies that a task has met before are settled there, so a passage found in
+   every text sends a few rows per task to its anchor, not one per text.
 2. Where an anchor has one piece only, its copies are known to repeat. Where it has several different
    pieces, the text of the first copy of each is fetched.
 3. An index over those texts (suffix array or suffix trees) finds the windows that they share.
@@ -31,6 +32,8 @@ INDEX_BYTES = 4 << 20
 # About so many different pieces of one anchor may meet; they are estimated from one piece in SHARE, by hash.
 CONTEXTS = 20_000
 SHARE = 64
+# Pieces that a task remembers, as a power of two.
+SEEN_BITS = 18
 
 # Start and end byte of each unit, and the first unit of each text (and the end of the last).
 Units = Callable[[B.Block], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -100,10 +103,43 @@ def _crowded(texts: DataFrame, units: Units, length: int, gram: int) -> np.ndarr
         crowded = more
 
 
+class _Seen:
+    """The earliest place of each piece that a task lately passed on, in a table of fixed size.
+
+    A piece may push out another one; its next copy is then passed on again, which costs a row but changes no result.
+    """
+
+    def __init__(self) -> None:
+        size = 1 << SEEN_BITS
+        self.piece, self.id, self.at = np.zeros(size, dtype=np.uint64), np.zeros(size, dtype=np.int64), np.full(size, -1)
+        self.copied = np.zeros(size, dtype=bool)
+
+    def meet(self, piece: np.ndarray, ids: np.ndarray, at: np.ndarray, copied: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of these different pieces are settled as later copies, and which have a copy anywhere so far.
+
+        A piece is settled once a row before it was passed on that says there are copies.
+        """
+        slot = (piece >> np.uint64(64 - SEEN_BITS)).astype(np.int64)
+        same = (self.piece[slot] == piece) & (self.at[slot] >= 0)
+        twin = same & (self.id[slot] == ids) & (self.at[slot] == at)
+        later = same & ~twin & ((self.id[slot] < ids) | ((self.id[slot] == ids) & (self.at[slot] < at)))
+        known = later & self.copied[slot]
+        copied = copied | (same & ~twin)
+        told = copied | (twin & self.copied[slot])
+        # where two pieces of one call share a slot, one of them is stored whole
+        _, one = np.unique(slot, return_index=True)
+        one = one[~known[one]]
+        self.copied[slot[one]] = told[one]
+        one = one[~later[one]]
+        self.piece[slot[one]], self.id[slot[one]], self.at[slot[one]] = piece[one], ids[one], at[one]
+        return known, copied
+
+
 def _pieces(texts: DataFrame, units: Units, length: int, gram: int, crowded: np.ndarray) -> DataFrame:
-    """Pieces with the hash of anchor and content; later copies within a block are marked ``known``."""
+    """Pieces with the hash of anchor and content; later copies that their task can settle are marked ``known``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = _Seen()
         for block, first, key, piece, at, count in _cut_blocks(batches, units, length, gram, crowded):
             row = np.searchsorted(first, at, side="right") - 1
             ids, at = block.batch.column(0).to_numpy()[row], at - first[row]
@@ -114,6 +150,8 @@ def _pieces(texts: DataFrame, units: Units, length: int, gram: int, crowded: np.
             key, piece, ids, at, count = key[order], piece[order], ids[order], at[order], count[order]
             copy = np.concatenate([[False], piece[1:] == piece[:-1]])[: len(piece)]
             copied = np.concatenate([copy[1:], [False]])[: len(piece)] & ~copy
+            head = np.flatnonzero(~copy)
+            copy[head], copied[head] = seen.meet(piece[head], ids[head], at[head], copied[head])
             # copies are settled; they travel under a key of their own, so that no task gets them all
             key = np.where(copy, B.mix(ids.astype(np.uint64) * np.uint64(31) + at.astype(np.uint64)), key)
             yield pa.RecordBatch.from_arrays(

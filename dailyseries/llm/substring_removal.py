@@ -120,6 +120,29 @@ def suffix_array(text: np.ndarray, rolling: B.Rolling, depth: int) -> np.ndarray
     return _induce(text, smaller, leftmost[np.argsort(name, kind="stable")])
 
 
+def common_prefixes(text: np.ndarray, order: np.ndarray, rolling: B.Rolling, most: int) -> np.ndarray:
+    """At each place of ``text``, how many symbols its suffix shares with the one before it in ``order``, up to ``most``.
+
+    Every suffix in ``order`` must have ``most`` symbols. Each step halves the range that the length can lie in.
+    """
+    sums = rolling.sums(B.mix(text.astype(np.uint64)))
+    before, here = order[:-1], order[1:]
+    whole = rolling.ranges(sums, order, order + most)
+    common = np.where(whole[1:] == whole[:-1], most, 0)
+    open_ = np.flatnonzero(common < most)
+    before, here, found = before[open_], here[open_], np.zeros(len(open_), dtype=np.int64)
+    step = 1 << max(0, most.bit_length() - 1)
+    while step:
+        longer = np.minimum(found + step, most)
+        same = rolling.ranges(sums, before + found, before + longer) == rolling.ranges(sums, here + found, here + longer)
+        found = np.where(same, longer, found)
+        step >>= 1
+    common[open_] = found
+    out = np.zeros(len(text), dtype=np.int64)
+    out[order[1:]] = common
+    return out
+
+
 def earlier_strings(pieces: list[bytes], length: int) -> list[np.ndarray]:
     """For each window of each piece, whether its bytes also start earlier in the pieces."""
     rolling = B.Rolling()
@@ -132,11 +155,9 @@ def earlier_strings(pieces: list[bytes], length: int) -> list[np.ndarray]:
     room = np.repeat(start + size + 1, size + 1) - np.arange(start[-1] + size[-1] + 1) - 1  # bytes left in the piece
     order = order[order < len(room)]
     order = order[room[order] >= length]
-    whole = rolling.ranges(rolling.sums(B.mix(text.astype(np.uint64))), order, order + length)
-    common = np.concatenate([[False], whole[1:] == whole[:-1]])[: len(order)]  # with the suffix before, over the full length
     hit = np.zeros(len(text), dtype=bool)
     if len(order):
-        groups = np.flatnonzero(~common)
+        groups = np.flatnonzero(common_prefixes(text, order, rolling, length)[order] < length)
         earliest = np.minimum.reduceat(order, groups)
         hit[order] = order != np.repeat(earliest, np.diff(np.append(groups, len(order))))
     return [hit[s : s + n - length + 1] for s, n in zip(start, size)]

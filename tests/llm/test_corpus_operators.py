@@ -130,6 +130,29 @@ def test_common_phrase_in_many_surroundings_makes_no_large_group(spark, monkeypa
     assert len(groups) == 2 and max(groups) <= 50
 
 
+def test_passage_in_every_text_sends_few_rows_to_its_key(spark, monkeypatch):
+    rng = random.Random(8)
+    passage = " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60))
+    rows = [(i, " ".join([*(f"a{i}x{k}" for k in range(20)), passage, *(f"b{i}x{k}" for k in range(20))])) for i in range(400)]
+    rng.shuffle(rows)
+    docs = spark.createDataFrame(rows, "id bigint, text string").coalesce(2)
+    largest, settle = [], repeats._settle
+
+    def watched(pieces, keep_first):
+        largest.append(pieces.groupBy("key", "piece").count().agg(F.max("count")).first()[0])
+        return settle(pieces, keep_first)
+
+    monkeypatch.setattr(repeats, "_settle", watched)
+    monkeypatch.setattr(repeats, "CUT_BYTES", 2000)  # about three texts in a block
+    for bits in (18, 4):  # with room for all pieces, and with pieces that push each other out
+        monkeypatch.setattr(repeats, "SEEN_BITS", bits)
+        strings = substring_removal.remove_repeated_strings(docs).collect()
+        assert all((r["id"] == 0) == (not r["spans"]) and (r["id"] == 0 or passage.encode() not in bytes(r["kept"])) for r in strings)
+        passages = passage_removal.remove_repeated_passages(docs).collect()
+        assert all(len(words(r["kept"])) == 40 for r in passages)
+    assert max(largest[:2]) < 40
+
+
 def test_suffix_array_is_sorted():
     rng = np.random.default_rng(3)
     for _ in range(200):
@@ -138,6 +161,17 @@ def test_suffix_array_is_sorted():
         assert found.tolist() == sorted(range(len(text)), key=lambda i: text[i:].tolist())
 
 
+def test_common_prefixes_with_the_suffix_before():
+    rng = np.random.default_rng(4)
+    for most in (1, 2, 5, 8):
+        text = np.append(rng.integers(1, 3, 60), 0).astype(np.uint16)
+        order = [i for i in substring_removal.suffix_array(text, B.Rolling(), 100).tolist() if i + most <= len(text)]
+        expected = [0] * len(text)
+        for a, b in zip(order, order[1:]):
+            expected[b] = next((k for k in range(most) if text[a + k] != text[b + k]), most)
+        assert substring_removal.common_prefixes(text, np.array(order), B.Rolling(), most).tolist() == expected
+
+
 def test_repetition_counts(docs, texts):
     rows = {r["doc_id"]: r for r in quality.repetition_report(docs).collect()}
     for i, t in texts:
