@@ -10,7 +10,7 @@ context holds no observed value are left out.
 
 Training rows come from windows (one per sampled origin and horizon step),
 with every lag read from the window's own arrays, so nothing outside a window
-is touched. Sample paths are drawn window by window in ``mapInPandas``: each
+is touched. Sample paths are drawn window by window in ``mapInArrow``: each
 step's draw becomes the next steps' lag, and each window has its own random
 generator seeded from the seed, its series and its first day, so results do not depend on
 partitioning.
@@ -22,14 +22,15 @@ import json
 import math
 import os
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailyseries.operators.features import DAILY_LAGS, SCALE_FLOOR
-from dailyseries.operators.regression import COORD_SCALE, Sums, collect_sums, coordinates
+from dailyseries.operators.regression import COORD_SCALE, WINDOWS_AT_ONCE, Sums, collect_sums, coordinates
 from dailyseries.operators.windows import CONTEXT, HORIZON, past_length
 from dailyseries.sources.shared import keep_table
 
@@ -219,10 +220,12 @@ def sample_paths(
     windows: DataFrame,
     samples: int = 100,
     seed: int = 0,
+    at_once: int = WINDOWS_AT_ONCE,
 ) -> DataFrame:
     """Sample paths ``(item_id, sample_id, step, date, value)`` from each window.
 
-    With ``samples=0`` the single noise-free path is returned as sample 0.
+    With ``samples=0`` the single noise-free path is returned as sample 0. A task holds the paths of
+    ``at_once`` windows at a time.
     """
     cfg = model.config
     coef = model.coefficients
@@ -250,28 +253,27 @@ def sample_paths(
     )
     horizon = cfg.prediction_length
 
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            blocks = []
-            for r in pdf.itertuples(index=False):
-                tf = np.asarray([np.asarray(v, dtype=float) for v in r.future_time_features])
-                blocks.append(one(r.item_id, r.forecast_start, r.past_values, r.past_observed_mask, tf, np.asarray(r.coords, dtype=float), r.bias))
-            n_paths = blocks[0].shape[0]
-            per_window = n_paths * horizon
-            yield pd.DataFrame(
-                {
-                    "item_id": np.repeat(pdf["item_id"].to_numpy(), per_window),
-                    "sample_id": np.tile(np.repeat(np.arange(n_paths, dtype=np.int32), horizon), len(pdf)),
-                    "step": np.tile(np.arange(horizon, dtype=np.int32), n_paths * len(pdf)),
-                    "forecast_start": np.repeat(pdf["forecast_start"].to_numpy(), per_window),
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, at_once):
+                part = batch.slice(first, at_once)
+                blocks = []
+                for r in part.to_pandas().itertuples(index=False):
+                    tf = np.asarray([np.asarray(v, dtype=float) for v in r.future_time_features])
+                    blocks.append(one(r.item_id, r.forecast_start, r.past_values, r.past_observed_mask, tf, np.asarray(r.coords, dtype=float), r.bias))
+                n_paths = blocks[0].shape[0]
+                window = pa.array(np.repeat(np.arange(len(blocks)), n_paths * horizon))
+                columns = {
+                    "item_id": part.column("item_id").take(window),
+                    "sample_id": np.tile(np.repeat(np.arange(n_paths, dtype=np.int32), horizon), len(blocks)),
+                    "step": np.tile(np.arange(horizon, dtype=np.int32), n_paths * len(blocks)),
+                    "forecast_start": part.column("forecast_start").take(window),
                     "value": np.concatenate([b.reshape(-1) for b in blocks]),
                 }
-            )
+                yield pa.RecordBatch.from_pydict(columns)
 
     schema = "item_id string, sample_id int, step int, forecast_start date, value double"
-    return staged.mapInPandas(run, schema).select(
+    return staged.mapInArrow(run, schema).select(
         "item_id",
         "sample_id",
         "step",

@@ -27,6 +27,8 @@ STEPS = 1 << 16
 LARGEST = 256
 # Rows whose products are added in 64 bits: (STEPS * LARGEST) ** 2 * SLICE stays below 2 ** 63.
 SLICE = 1 << 14
+# Windows whose rows or sample paths a task holds at a time.
+WINDOWS_AT_ONCE = 64
 # A column is determined by earlier ones if they leave less than this share of its variance.
 LEAST_SHARE = 1e-7
 # Coordinates enter the model divided by these.
@@ -119,28 +121,31 @@ def independent_columns(spread: np.ndarray) -> list[int]:
     return kept
 
 
-def collect_sums(windows: DataFrame, lags, context: int) -> Sums:
-    """Add up the rows of all windows (``cut_windows`` with future values) in one pass."""
+def collect_sums(windows: DataFrame, lags, context: int, at_once: int = WINDOWS_AT_ONCE) -> Sums:
+    """Add up the rows of all windows (``cut_windows`` with future values) in one pass.
+
+    ``at_once`` windows are laid out as rows at a time, so a task's memory doesn't depend on how many windows it has.
+    """
     lags = tuple(sorted(set(lags)))
     back = np.array(lags, dtype=np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows, window, used = window_rows(batch, back, context)
-            whole = np.rint(np.clip(rows, -LARGEST, LARGEST) * STEPS).astype(np.int64)
-            items = batch.column(0).dictionary_encode()
-            names, item = items.dictionary.to_pylist(), items.indices.to_numpy()[window]
-            sums = np.zeros((len(names), whole.shape[1]), dtype=np.int64)
-            np.add.at(sums, item, whole)
-            seen = np.flatnonzero(np.bincount(item, minlength=len(names)))
-            ids, out = [names[i] for i in seen], [sums[i] for i in seen]
-            for i in range(0, len(whole), SLICE):
-                part = whole[i : i + SLICE]
-                ids.append(None)
-                out.append(np.append((part.T @ part).reshape(-1), used.sum() if i == 0 else 0))
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.string()), pa.array(out, pa.list_(pa.int64()))], ["item_id", "sums"])
+            for first in range(0, batch.num_rows, at_once):
+                part = batch.slice(first, at_once)
+                rows, window, used = window_rows(part, back, context)
+                whole = np.rint(np.clip(rows, -LARGEST, LARGEST) * STEPS).astype(np.int64)
+                items = part.column(0).dictionary_encode()
+                names, item = items.dictionary.to_pylist(), items.indices.to_numpy()[window]
+                sums = np.zeros((len(names), whole.shape[1]), dtype=np.int64)
+                np.add.at(sums, item, whole)
+                seen = np.flatnonzero(np.bincount(item, minlength=len(names)))
+                ids, out = [names[i] for i in seen], [sums[i] for i in seen]
+                for i in range(0, len(whole), SLICE):
+                    some = whole[i : i + SLICE]
+                    ids.append(None)
+                    out.append(np.append((some.T @ some).reshape(-1), used.sum() if i == 0 else 0))
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.string()), pa.array(out, pa.list_(pa.int64()))], ["item_id", "sums"])
 
     needed = windows.where(F.col("item_id").isNotNull()).select(
         "item_id",

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dailyseries.operators import forecast as M
+from dailyseries.operators import regression as R
 from dailyseries.operators import windows as W
 
 SERIES_SCHEMA = (
@@ -120,3 +121,15 @@ def test_held_out_accuracy_beats_naive_forecasts(spark, fitted):
         err_mean.append(np.abs(hist.mean() - test).mean())
     assert np.mean(err_model) < np.mean(err_last)
     assert np.mean(err_model) < np.mean(err_mean) * 1.05
+
+
+def test_model_and_paths_are_the_same_however_few_windows_a_task_holds_at_once(spark, fitted):
+    series, cfg, model = fitted
+    origins = W.sample_train_origins(series, cfg.prediction_length, passes=3, seed=2)
+    windows = W.cut_windows(series, origins, past=cfg.past_length, future=cfg.prediction_length, with_future_values=True)
+    few, many = (R.collect_sums(windows.coalesce(1), cfg.lags_sequence, cfg.context_length, at_once=n) for n in (4, 10_000))
+    assert (few.products == many.products).all() and few.n_windows == many.n_windows
+    assert sorted(few.items.collect()) == sorted(many.items.collect())
+    ends = _end_windows(series, cfg).coalesce(1)
+    few, many = (sorted(M.sample_paths(model, ends, samples=5, at_once=n).collect()) for n in (2, 10_000))
+    assert few == many and len(few) == 12 * 5 * 10
