@@ -115,5 +115,6 @@ def stream_dedupe_days(spark: SparkSession, tables_dir: str, out_dir: str | None
         files = spark.read.parquet(table_path(tables_dir, "observations")).select(*file).distinct().collect()
         key = hashlib.sha1(repr(sorted(map(tuple, files))).encode("utf-8")).hexdigest()[:12]
         out_dir = outputs.default_output(spark, os.path.join("stream_dedupe_days", key))
-    run_intake(spark, tables_dir, out_dir, file_glob="observations.parquet")
+    # a pattern, which may match a single file or a folder of files; a plain path would have to be a folder
+    run_intake(spark, table_path(tables_dir, "[o]bservations"), out_dir)
     return read_intake(spark, out_dir)

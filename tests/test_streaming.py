@@ -86,3 +86,9 @@ def test_a_replaced_file_is_read_again(spark, scratch_dir):
     for value in ("100", "2000"):
         write_batch(spark, scratch_dir, "observations", [("S", "2020-01-01", "1", value, None, None, "b.csv", 5)])
         assert intake.stream_dedupe_days(spark, scratch_dir).first()["tmax"] == int(value) / 10
+
+
+def test_a_table_may_be_a_folder_of_files(spark, scratch_dir):
+    for name, line in (("part-0", 5), ("part-1", 4)):
+        write_batch(spark, os.path.join(scratch_dir, "observations.parquet"), name, [("S", "2020-01-01", "1", str(line * 10), None, None, "b.csv", line)])
+    assert [(r["line_no"], r["tmax"]) for r in intake.stream_dedupe_days(spark, scratch_dir).collect()] == [(4, 4.0)]
