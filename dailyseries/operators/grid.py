@@ -18,6 +18,17 @@ from dailyseries.functions.parsing import nan_to_null
 from dailyseries.operators.observations import MEASURES, SOURCE_ORDER, STATION_ATTRS
 
 
+# Grid days in one task, on average. A station's days stay together; the longest records have about 90,000.
+DAYS_PER_TASK = 50_000
+
+
+def tasks_for_stations(df: DataFrame, min_rows: int = 1, key: str = "station", time: str = "date") -> int:
+    """Number of tasks for the daily grid of the stations with ``min_rows`` rows or more, ``DAYS_PER_TASK`` days each."""
+    spans = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), (F.datediff(F.max(time), F.min(time)) + 1).alias("days"))
+    days = spans.where(F.col("n") >= min_rows).agg(F.sum("days")).first()[0] or 0
+    return 1 + days // DAYS_PER_TASK
+
+
 def dedupe_days(
     df: DataFrame,
     key: str = "station",
@@ -25,12 +36,13 @@ def dedupe_days(
     order_by=SOURCE_ORDER,
     on_duplicate: str = "first",
     copies_col: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """One row per station and day: the first row in source order, unchanged.
 
     ``on_duplicate="reject"`` instead removes every station that has any day
     delivered more than once. ``copies_col`` names an optional output column
-    with the number of input rows of the day.
+    with the number of input rows of the day. ``tasks`` deals the stations out to that many tasks.
     """
     if on_duplicate not in ("first", "reject"):
         raise ValueError(f"on_duplicate must be 'first' or 'reject', not {on_duplicate!r}")
@@ -43,6 +55,8 @@ def dedupe_days(
     out = agg.select(
         key, time, *[F.col(f"_first.{c}").alias(c) for c in df.columns if c not in (key, time)], "_copies"
     )
+    if tasks:
+        out = out.repartition(tasks, key)
     if on_duplicate == "reject":
         out = out.withColumn("_worst", F.max("_copies").over(Window.partitionBy(key)))
         out = out.where(F.col("_worst") == 1).drop("_worst")

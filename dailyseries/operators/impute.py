@@ -151,7 +151,7 @@ def interpolate_log_cubic(
     added to known values and every value is floored at 0. Only station, date and
     the measure go to Python, for stations that have such a gap; one row of fills
     per station comes back, so the panel keeps its partitioning by station. The
-    panel is written to the shared folder once for the two uses.
+    panel is written to the shared folder once for the two uses, and keeps its number of tasks.
     """
     w = Window.partitionBy(key).orderBy(time)
     past, whole = w.rowsBetween(UNBOUNDED_PRECEDING, 0), Window.partitionBy(key)
@@ -162,6 +162,7 @@ def interpolate_log_cubic(
     gap = ~known & (F.col("_row") < F.col("_end")) & (F.col("_row") - F.col("_last") <= limit)
     staged = staged.withColumn("_gap", F.coalesce(gap, F.lit(False))).drop("_row", "_last", "_end")
     staged = keep(staged.withColumn("_nth", F.sum(F.col("_gap").cast("int")).over(past)))
+    staged = staged.repartition(staged.rdd.getNumPartitions(), key)
     gappy = F.max("_nth").over(whole) > 0
     fills = (
         staged.select(key, time, col, "_gap", gappy.alias("_solve"))

@@ -52,8 +52,11 @@ def grid_from_rows(
     carry = O.STATION_ATTRS if with_attrs else ()
     # Only the columns the grid needs go into the shuffle, so the scan reads only those.
     needed = ["station", "date", *O.SOURCE_ORDER, *carry, *dict.fromkeys([target, *measures])]
-    # Counting each day's copies gives the station's row count without another pass over the raw rows.
-    days = G.dedupe_days(O.drop_missing_target(rows.select(*needed), target), on_duplicate=on_duplicate, copies_col="_copies")
+    # Counting each day's copies gives the station's row count without a join.
+    valid = O.drop_missing_target(rows.select(*needed), target)
+    # Every later step sorts whole stations, so the number of tasks grows with the days, not a task's memory.
+    tasks = G.tasks_for_stations(valid, min_rows)
+    days = G.dedupe_days(valid, on_duplicate=on_duplicate, copies_col="_copies", tasks=tasks)
     days = days.withColumn("_rows", F.sum("_copies").over(Window.partitionBy("station")))
     days = days.where(F.col("_rows") >= min_rows).drop("_copies", "_rows")
     if with_attrs:

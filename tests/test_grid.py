@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from dailyseries.operators import grid as G
+from dailyseries.plans import panel as P
 
 DAY_SCHEMA = "station string, date date, tmax double, source_file string, line_no bigint"
 
@@ -65,3 +66,17 @@ def test_resample_spans_empty_months(spark):
     out = G.resample_daily(df, measures=("tmax",))
     assert out.count() == 62
     assert out.select("date").distinct().count() == 62
+
+
+def test_the_number_of_tasks_grows_with_the_days(spark, monkeypatch):
+    monkeypatch.setattr(G, "DAYS_PER_TASK", 25)
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=3 * i) for i in range(14)]
+    # every third day of three stations: grids of 40 days
+    rows = [(s, d, "f.csv", i, 5.0 * (i % 4), 10.0 + i, None, None, s, 1.0, 2.0, 3.0) for s in "ABC" for i, d in enumerate(days)]
+    names = "source_file string, line_no int, prcp double, tmax double, tmin double, tavg double, name string, latitude double, longitude double, elevation double"
+    frame = spark.createDataFrame(rows, f"station string, date date, {names}")
+    for rule in ("first", "reject"):
+        grid = P.grid_from_rows(frame, min_rows=10, on_duplicate=rule, with_attrs=True)
+        assert grid.rdd.getNumPartitions() == 1 + 3 * 40 // 25
+    panel = P.fill_chain(grid)
+    assert panel.rdd.getNumPartitions() == 5 and panel.where("tmax IS NOT NULL").count() == 120
