@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dailyseries.functions.parsing import nan_to_null
+from dailyseries.operators.observations import COORDINATES
 
 SPLITS = ("train", "validation", "test")
 RECORD_KEY = ("split", "item_id")
+# Positions that a task packs, all splits together, on average.
+PACKED_PER_TASK = 1_000_000
 
 
 def distinct_records(series: DataFrame) -> DataFrame:
@@ -106,7 +109,8 @@ def pack_series(
     packed beside the values as ``target_imputed``.
     """
     day = [F.col(time), F.col(target).cast("float").alias("v"), *([F.col(imputed).alias("filled")] if imputed else [])]
-    packed = panel.groupBy(key).agg(
+    tasks = 1 + (splits.agg(F.sum("n_days")).first()[0] or 0) // PACKED_PER_TASK
+    packed = panel.select(key, time, *dict.fromkeys([target, *COORDINATES, *([imputed] if imputed else [])])).repartition(tasks, key).groupBy(key).agg(
         F.min(time).alias("_first"),
         F.sort_array(F.collect_list(F.struct(*day))).alias("_days"),
         F.first(F.struct(F.col("latitude"), F.col("longitude"), F.col("elevation"))).alias("_pos"),
