@@ -148,8 +148,10 @@ def select_forecaster(spark: SparkSession, tables_dir: str, seed: int = 0, out_d
 
     scored = keep_table(scores.where(F.col("mase").isNotNull()))
     everywhere = scored.groupBy("item_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == len(runs)).select("item_id")
+    # decimals add up to the same sum in any order, so equal settings get equal means
+    mean = lambda c: F.sum(F.col(c).cast("decimal(38,15)")).cast("double") / F.count(c)
     common = scored.join(everywhere, "item_id", "left_semi").groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("n_items"), F.avg("mase").alias("mean_mase"), F.avg("smape").alias("mean_smape")
+        F.count(F.lit(1)).alias("n_items"), mean("mase").alias("mean_mase"), mean("smape").alias("mean_smape")
     )
     found = {r["run_id"]: r for r in common.collect()}
     # means are compared to nine digits: the last ones depend on the order of adding
