@@ -185,13 +185,14 @@ def test_seeded_batches_shuffle_and_number_epochs(spark):
     assert first_batch != [f"I{i:03d}" for i in range(64)]
 
 
-def test_the_number_of_packing_tasks_grows_with_the_days(spark, monkeypatch):
+def test_the_number_of_packing_tasks_grows_with_the_days(spark, monkeypatch, capsys):
     monkeypatch.setattr(S, "PACKED_PER_TASK", 60)
     days = spark.sql("SELECT station, date_add(DATE'2020-01-01', CAST(id AS INT)) AS date, CAST(id AS DOUBLE) AS tmax FROM range(40), VALUES ('A'), ('B'), ('C') t(station)")
     panel = days.selectExpr("*", "1.0 AS latitude", "2.0 AS longitude", "3.0 AS elevation")
     splits = S.split_spans(panel.groupBy("station").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date")), h=5)
     packed = S.pack_series(panel, splits, S.dense_index(splits, "station"))
+    packed.explain()
     # 30, 35 and 40 days of each station
-    assert packed.rdd.getNumPartitions() == 1 + 3 * 105 // 60
+    assert f", {1 + 3 * 105 // 60}), REPARTITION_BY_NUM" in capsys.readouterr().out
     want = [(s, [float(i) for i in range(n)]) for s in "ABC" for n in (30, 35, 40)]
     assert sorted((r["item_id"], r["target"]) for r in packed.collect()) == want
