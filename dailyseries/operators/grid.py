@@ -1,8 +1,8 @@
 """Put each station on a dense daily grid.
 
 ``dedupe_days`` aggregates on ``(station, date)``: copies of a day are reduced
-map-side before the shuffle, and the hash on both columns spreads a station
-that holds a large share of all rows over many tasks. After it, a station has
+before a station's days meet in one task, and the hash on both columns spreads a
+station that holds a large share of all rows over many tasks. After it, a station has
 at most one row per calendar day, so every later window over one station is
 bounded by the length of its calendar span, not by how often its files were
 re-delivered. ``attach_station_attrs`` and ``resample_daily`` then share one
@@ -20,13 +20,20 @@ from dailyseries.operators.observations import MEASURES, SOURCE_ORDER, STATION_A
 
 # Grid days in one task, on average. A station's days stay together; the longest records have about 90,000.
 DAYS_PER_TASK = 50_000
+# Tasks that may share the copies of one day.
+COPY_GROUPS = 8
+# Up to this many tasks, Spark writes the rows of a shuffle straight to files (``spark.shuffle.sort.bypassMergeThreshold``).
+UNSORTED_TASKS = 200
 
 
 def tasks_for_stations(df: DataFrame, min_rows: int = 1, key: str = "station", time: str = "date") -> int:
-    """Number of tasks for the daily grid of the stations with ``min_rows`` rows or more, ``DAYS_PER_TASK`` days each."""
+    """Number of tasks for the daily grid of the stations with ``min_rows`` rows or more.
+
+    A task gets ``DAYS_PER_TASK`` days, or as many rows of ``df`` where days have many copies.
+    """
     spans = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), (F.datediff(F.max(time), F.min(time)) + 1).alias("days"))
-    days = spans.where(F.col("n") >= min_rows).agg(F.sum("days")).first()[0] or 0
-    return 1 + days // DAYS_PER_TASK
+    days, rows = spans.agg(F.sum(F.when(F.col("n") >= min_rows, F.col("days"))), F.sum("n")).first()
+    return 1 + max(days or 0, rows or 0) // DAYS_PER_TASK
 
 
 def dedupe_days(
@@ -43,20 +50,24 @@ def dedupe_days(
     ``on_duplicate="reject"`` instead removes every station that has any day
     delivered more than once. ``copies_col`` names an optional output column
     with the number of input rows of the day. ``tasks`` deals the stations out to that many tasks.
+    The rows are dealt out by day before, so that no task sorts a large piece of the input.
     """
     if on_duplicate not in ("first", "reject"):
         raise ValueError(f"on_duplicate must be 'first' or 'reject', not {on_duplicate!r}")
     rest = [c for c in df.columns if c not in (key, time) and c not in order_by]
     fields = list(order_by) + rest
     # The smallest struct led by the source order is the first row in source order.
-    agg = df.groupBy(key, time).agg(
-        F.min(F.struct(*fields)).alias("_first"), F.count(F.lit(1)).alias("_copies")
-    )
+    first, copies = F.min(F.struct(*fields)).alias("_first"), F.count(F.lit(1)).alias("_copies")
+    if tasks:
+        day = [key, time, "_group"]
+        grouped = df.withColumn("_group", F.pmod(F.xxhash64(*order_by), F.lit(COPY_GROUPS)))
+        reduced = grouped.repartition(min(tasks, UNSORTED_TASKS), *day).groupBy(*day).agg(first, copies).repartition(tasks, key)
+        agg = reduced.groupBy(key, time).agg(F.min("_first").alias("_first"), F.sum("_copies").alias("_copies"))
+    else:
+        agg = df.groupBy(key, time).agg(first, copies)
     out = agg.select(
         key, time, *[F.col(f"_first.{c}").alias(c) for c in df.columns if c not in (key, time)], "_copies"
     )
-    if tasks:
-        out = out.repartition(tasks, key)
     if on_duplicate == "reject":
         out = out.withColumn("_worst", F.max("_copies").over(Window.partitionBy(key)))
         out = out.where(F.col("_worst") == 1).drop("_worst")

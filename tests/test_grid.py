@@ -37,6 +37,17 @@ def test_dedupe_does_not_depend_on_row_order_or_partitions(spark):
     assert a == b and len(a) == 5
 
 
+def test_dedupe_by_tasks_keeps_the_same_rows_and_deals_rows_out_before_it_sorts(spark):
+    # one day with far more copies than there are tasks, and nine with a few
+    rows = [("S", dt.date(2020, 1, 1 + (i % 10 if i % 7 == 0 else 0)), float(i), f"f{i % 3}.csv", i) for i in range(400)]
+    df = spark.createDataFrame(rows, DAY_SCHEMA).coalesce(1)
+    for rule in ("first", "reject"):
+        dealt = G.dedupe_days(df, on_duplicate=rule, copies_col="copies", tasks=3)
+        assert sorted(dealt.collect()) == sorted(G.dedupe_days(df, on_duplicate=rule, copies_col="copies").collect())
+    plan = G.dedupe_days(df, tasks=3)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan.rpartition("Exchange ")[2]
+
+
 def test_attrs_come_from_the_earliest_row_even_if_null(spark):
     rows = [
         ("S", dt.date(2020, 1, 2), "LATER", 2.0, 100.0),
