@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailyseries.operators.features import DAILY_LAGS, SCALE_FLOOR
-from dailyseries.operators.regression import COORD_SCALE, WINDOWS_AT_ONCE, Sums, collect_sums, coordinates
+from dailyseries.operators.regression import COORD_SCALE, WINDOWS_AT_ONCE, Sums, collect_sums, context_mask, coordinates
 from dailyseries.operators.windows import CONTEXT, HORIZON, past_length
 from dailyseries.sources.shared import keep_table
 
@@ -246,7 +246,7 @@ def sample_paths(
         "item_id",
         "forecast_start",
         F.col("past_values"),
-        F.col("past_observed_mask"),
+        context_mask(cfg.context_length),
         F.col("future_time_features"),
         coords.alias("coords"),
         F.coalesce("bias", F.lit(0.0)).alias("bias"),

@@ -44,6 +44,11 @@ def coordinates(static_real: Column) -> Column:
     return F.array(*out)
 
 
+def context_mask(context: int) -> Column:
+    """The part of a window's mask that its scale needs; the rest would double what Python workers hold."""
+    return F.slice("past_observed_mask", -context, context).alias("past_observed_mask")
+
+
 def _matrix(column: pa.ListArray, rows: int) -> np.ndarray:
     while pa.types.is_list(column.type):
         column = column.flatten()
@@ -150,7 +155,7 @@ def collect_sums(windows: DataFrame, lags, context: int, at_once: int = WINDOWS_
     needed = windows.where(F.col("item_id").isNotNull()).select(
         "item_id",
         "past_values",
-        "past_observed_mask",
+        context_mask(context),
         "future_values",
         "future_observed_mask",
         "future_time_features",

@@ -133,3 +133,10 @@ def test_model_and_paths_are_the_same_however_few_windows_a_task_holds_at_once(s
     ends = _end_windows(series, cfg).coalesce(1)
     few, many = (sorted(M.sample_paths(model, ends, samples=5, at_once=n).collect()) for n in (2, 10_000))
     assert few == many and len(few) == 12 * 5 * 10
+
+
+def test_python_workers_get_only_the_context_of_a_mask(spark, fitted):
+    series, cfg, _ = fitted
+    windows = W.cut_windows(series, W.backtest_origins(series), past=cfg.past_length, future=cfg.prediction_length)
+    mask = windows.select("past_observed_mask", R.context_mask(cfg.context_length).alias("short")).first()
+    assert len(mask[0]) == cfg.past_length and mask["short"] == mask[0][-cfg.context_length :]
