@@ -34,6 +34,9 @@ from dailyseries.operators.regression import COORD_SCALE, WINDOWS_AT_ONCE, Sums,
 from dailyseries.operators.windows import CONTEXT, HORIZON, past_length
 from dailyseries.sources.shared import keep_table
 
+# Values that a task reads and draws for sample paths, on average.
+VALUES_PER_TASK = 1_000_000
+
 
 class ForecastConfig:
     """Settings of a forecaster: target, frequency, horizon, context, lags, noise and names of dynamic covariates."""
@@ -225,7 +228,8 @@ def sample_paths(
     """Sample paths ``(item_id, sample_id, step, date, value)`` from each window.
 
     With ``samples=0`` the single noise-free path is returned as sample 0. A task holds the paths of
-    ``at_once`` windows at a time.
+    ``at_once`` windows at a time. Windows are counted and dealt out first: their paths are many times
+    larger, and what sorts or gathers the paths next would else hold more of them the more series there are.
     """
     cfg = model.config
     coef = model.coefficients
@@ -252,6 +256,8 @@ def sample_paths(
         F.coalesce("bias", F.lit(0.0)).alias("bias"),
     )
     horizon = cfg.prediction_length
+    tasks = 1 + windows.count() * (cfg.past_length + samples * horizon) // VALUES_PER_TASK
+    staged = staged.repartition(tasks, "item_id", "forecast_start")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

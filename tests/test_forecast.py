@@ -140,3 +140,15 @@ def test_python_workers_get_only_the_context_of_a_mask(spark, fitted):
     windows = W.cut_windows(series, W.backtest_origins(series), past=cfg.past_length, future=cfg.prediction_length)
     mask = windows.select("past_observed_mask", R.context_mask(cfg.context_length).alias("short")).first()
     assert len(mask[0]) == cfg.past_length and mask["short"] == mask[0][-cfg.context_length :]
+
+
+def test_the_number_of_drawing_tasks_grows_with_the_paths(fitted, monkeypatch):
+    series, cfg, model = fitted
+    ends = _end_windows(series, cfg).coalesce(1)
+    together = M.sample_paths(model, ends, samples=5)
+    monkeypatch.setattr(M, "VALUES_PER_TASK", 200)
+    dealt = M.sample_paths(model, ends, samples=5)
+    assert together.rdd.getNumPartitions() == 1
+    # 12 windows that read 37 days and draw five paths of ten
+    assert dealt.rdd.getNumPartitions() == 1 + 12 * (37 + 5 * 10) // 200
+    assert sorted(dealt.collect()) == sorted(together.collect())
