@@ -54,10 +54,11 @@ def backtest_from_raw(
     days = tests.select(
         "item_id", F.date_add(F.to_date("start"), n - h).alias("first"), F.posexplode(F.slice("target_imputed", n - h + 1, h)).alias("step", "filled")
     ).select("item_id", "step", "first", "filled")
-    aligned = E.align_forecast(medians, tests, h).join(days, ["item_id", "step"])
+    # Kept between the joins: every sort of a stage holds memory of its own until the stage ends.
+    aligned = keep_table(E.align_forecast(medians, tests, h).join(days, ["item_id", "step"]))
     # the same steps are scored twice: all of them, and those with an observed value
     both = aligned.withColumn("run_id", F.lit("all")).unionByName(aligned.where(~F.col("filled")).withColumn("run_id", F.lit("observed")))
-    scores = E.backtest_scores(both, tests, h)
+    scores = keep_table(E.backtest_scores(both, tests, h))
     value = lambda c, run: F.max(F.when(F.col("run_id") == run, F.col(c)))
     by_station = scores.groupBy("item_id").agg(
         F.coalesce(value("n_steps", "observed"), F.lit(0)).alias("n_observed"),

@@ -1,6 +1,7 @@
 """Regression from sums, and the jobs that train and score their own forecasters."""
 
 import os
+import re
 
 import numpy as np
 import pytest
@@ -129,3 +130,26 @@ def test_raw_records_to_scores(spark, tmp_path):
         assert r["n_observed"] == seen.sum() >= 1
         assert r["mase"] == pytest.approx(error.mean() / naive) and r["mase_observed"] == pytest.approx(error[seen].mean() / naive)
         assert 0 <= r["smape"] <= 2 and 0 <= r["smape_observed"] <= 2
+
+
+def test_the_raw_backtest_keeps_its_scores_between_the_joins(spark, tmp_path, monkeypatch):
+    """Every sort of a plan holds memory until its stage ends, so no part that is kept may need many."""
+    days = "substr(date_add(DATE'2020-01-01', CAST(id AS INT)), 1, 10) AS date, CAST(100 + id % 17 * 10 AS STRING) AS tmax, s AS station"
+    place = "'made up' AS name, '45.0' AS latitude, '25.0' AS longitude, '100.0' AS elevation, 'a.csv' AS source_file, id AS line_no"
+    spark.sql(f"SELECT {days}, {place} FROM range(500), VALUES ('A'), ('B') t(s)").write.parquet(str(tmp_path / "observations.parquet"))
+    sorts, keep = [], selection.keep_table
+
+    def counted(df):
+        sorts.append(len(re.findall(r"\bSort \[", df._jdf.queryExecution().executedPlan().toString())))
+        return keep(df)
+
+    monkeypatch.setattr(selection, "keep_table", counted)
+    # as for tables that are too large to send to every task
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = selection.backtest_from_raw(spark, str(tmp_path), samples=10, out_dir=str(tmp_path / "out")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [r["station"] for r in sorted(rows)] == ["A", "B"]
+    assert max(sorts) <= 8
