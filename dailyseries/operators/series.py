@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dailyseries.functions.parsing import nan_to_null
+from dailyseries.operators.grid import UNSORTED_TASKS
 from dailyseries.operators.observations import COORDINATES
 
 SPLITS = ("train", "validation", "test")
@@ -110,6 +111,8 @@ def pack_series(
     """
     day = [F.col(time), F.col(target).cast("float").alias("v"), *([F.col(imputed).alias("filled")] if imputed else [])]
     tasks = 1 + (splits.agg(F.sum("n_days")).first()[0] or 0) // PACKED_PER_TASK
+    # With more tasks Spark sorts each piece of the panel to deal it out, and a piece of a large panel is large.
+    tasks = min(tasks, UNSORTED_TASKS)
     packed = panel.select(key, time, *dict.fromkeys([target, *COORDINATES, *([imputed] if imputed else [])])).repartition(tasks, key).groupBy(key).agg(
         F.min(time).alias("_first"),
         F.sort_array(F.collect_list(F.struct(*day))).alias("_days"),

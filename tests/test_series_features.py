@@ -196,3 +196,14 @@ def test_the_number_of_packing_tasks_grows_with_the_days(spark, monkeypatch, cap
     assert f", {1 + 3 * 105 // 60}), REPARTITION_BY_NUM" in capsys.readouterr().out
     want = [(s, [float(i) for i in range(n)]) for s in "ABC" for n in (30, 35, 40)]
     assert sorted((r["item_id"], r["target"]) for r in packed.collect()) == want
+
+
+def test_a_large_panel_is_dealt_out_to_packing_tasks_without_a_sort(spark, monkeypatch, capsys):
+    monkeypatch.setattr(S, "PACKED_PER_TASK", 1)
+    panel = spark.sql("SELECT 'A' AS station, date_add(DATE'2020-01-01', CAST(id AS INT)) AS date, 1.5 AS tmax, 1.0 AS latitude, 2.0 AS longitude, 3.0 AS elevation FROM range(90)")
+    splits = S.split_spans(panel.groupBy("station").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date")), h=5)
+    packed = S.pack_series(panel, splits, S.dense_index(splits, "station"))
+    packed.explain()
+    # 80, 85 and 90 days would make 256 tasks
+    assert f", {S.UNSORTED_TASKS}), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert sorted(len(r["target"]) for r in packed.collect()) == [80, 85, 90]
